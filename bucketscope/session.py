@@ -42,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     directory = _configured_checkpoint_dir(spark)
     if directory:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(directory)
         return directory.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
