@@ -33,14 +33,15 @@ _QUOTED_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 # One raw field: a quoted body with its optional closing quote and any text up to the next
 # comma, or an unquoted run of non-comma characters.
 _RAW_FIELD = r'"' + _QUOTED_BODY + r'"?[^,]*|[^,]*'
-# Every field of a line, in order: the first starts the line, the others follow a comma.
-_FIELDS = r"(?s)(?:^|,)(" + _RAW_FIELD + r")"
+# Every field of a line, in order, each after a comma. The line gets a leading comma so
+# that every match is non-empty (after an empty match the regex engine skips a character).
+_FIELDS = r"(?s),(" + _RAW_FIELD + r")"
 _QUOTED_PARTS = r'(?s)^"(' + _QUOTED_BODY + r')"?(.*)$'
 
 
 def split_fields(line: Column) -> Column:
     """The raw fields of a CSV line as an array of strings (quotes still in place)."""
-    return F.regexp_extract_all(line, F.lit(_FIELDS), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELDS), 1)
 
 
 def decode_field(raw: Column) -> Column:
