@@ -93,3 +93,15 @@ def is_read(operation: Column) -> Column:
 def http_status(token: Column) -> Column:
     """The HTTP status field as an int (null for '-' or empty)."""
     return F.when(token.rlike(r"^[0-9]+$"), token.try_cast("int"))
+
+
+def evaluate_once(df, column, name: str, keep: tuple[str, ...]):
+    """Select ``keep`` and ``column`` as ``name``, evaluating ``column`` exactly once per row.
+
+    Filters on values derived from an expensive expression (a regular expression over a
+    whole line) would otherwise be pushed below the projection with the expression
+    substituted into each condition, re-running it per condition. Computing it inside a
+    one-row generator keeps it in place: the optimizer does not push conditions on
+    generated columns below the generator.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(column.alias(name)))))

@@ -43,11 +43,12 @@ def latest_objects(typed: DataFrame, by: tuple[str, ...] = ("key",), carry: tupl
     aggregates partially before its shuffle, so a key listed thousands of times (a hot
     rewrite loop, or many snapshots) costs one row per partition on the wire.
     """
+    ts = F.col("lastmodified_ts")
+    if not carry:
+        # A plain long value keeps this a hash aggregate (a struct value would sort).
+        return typed.groupBy(*by).agg(F.max_by("size", ts).alias("size"), F.max(ts).alias("lastmodified_ts"))
     value = F.struct(F.col("size"), *[F.col(c) for c in carry])
-    reduced = typed.groupBy(*by).agg(
-        F.max_by(value, F.col("lastmodified_ts")).alias("_latest"),
-        F.max("lastmodified_ts").alias("lastmodified_ts"),
-    )
+    reduced = typed.groupBy(*by).agg(F.max_by(value, ts).alias("_latest"), F.max(ts).alias("lastmodified_ts"))
     return reduced.select(
         *by,
         F.col("_latest.size").alias("size"),

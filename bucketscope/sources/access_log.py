@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bucketscope.functions.columns import numeric_long, request_time
+from bucketscope.functions.columns import evaluate_once, numeric_long, request_time
 
 # Column names of the log schema, in line order.
 LOG_FIELDS = (
@@ -94,7 +94,7 @@ def parse_fields(lines: DataFrame, fields: tuple[str, ...] = LOG_FIELDS, keep: t
     Also adds ``long_form`` (true when the six optional fields are present, null when the
     line does not parse), so callers can count line forms.
     """
-    parts = lines.select(*keep, line_parts(F.col("line")).alias("_p"))
+    parts = evaluate_once(lines, line_parts(F.col("line")), "_p", keep)
     present = F.get(F.col("_p"), _OPTIONAL_BLOCK) != ""
     columns = [F.col(c) for c in keep]
     for name in fields:

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bucketscope.functions.columns import evaluate_once
+
 # Column names of a listing data line, in file order.
 INVENTORY_FIELDS = (
     "bucket",
@@ -78,9 +80,7 @@ def parse_inventory_lines(lines: DataFrame, keep_field_count: bool = False) -> D
     one-line header do. Output: file_name, line_no and the eight string columns (plus
     ``field_count`` when asked for, used to validate lines on ingest).
     """
-    raw = lines.filter(F.col("line_no") > 1).select(
-        "file_name", "line_no", split_fields(F.col("line")).alias("_fields")
-    )
+    raw = evaluate_once(lines.filter(F.col("line_no") > 1), split_fields(F.col("line")), "_fields", ("file_name", "line_no"))
     columns = [F.col("file_name"), F.col("line_no")]
     columns += [decode_field(F.get(F.col("_fields"), i)).alias(name) for i, name in enumerate(INVENTORY_FIELDS)]
     if keep_field_count:

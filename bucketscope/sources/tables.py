@@ -23,9 +23,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table; Parquet gives column pruning and filter pushdown for free."""
+    """Read one input table; Parquet gives column pruning and filter pushdown for free.
+
+    Parsing raw lines is the dominant cost of every job, so the scan must keep all cores
+    busy. A large input already splits into far more tasks than there are cores; a small
+    one stored as a single row group would be parsed by one task, so it is spread
+    round-robin over the cluster's default parallelism first.
+    """
     configure_session(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < max(2, cores // 2):
+        df = df.repartition(cores)
+    return df
 
 
 def inventory_lines(spark: SparkSession, data_dir: str) -> DataFrame:
