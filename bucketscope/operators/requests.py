@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bucketscope.functions.columns import is_read
+from bucketscope.functions.columns import is_read, request_time
 
 
 def read_requests(requests: DataFrame) -> DataFrame:
@@ -36,3 +36,8 @@ def attach_object_size(reads: DataFrame, objects: DataFrame) -> DataFrame:
     replicates the matching object rows (``spark.sql.adaptive.skewJoin.enabled``).
     """
     return reads.join(objects.select("key", "size"), "key", "inner")
+
+
+def parse_request_time(logs: DataFrame) -> DataFrame:
+    """Add ``log_ts``: the bracketed request time without its offset, read as UTC."""
+    return logs.withColumn("log_ts", request_time(F.col("requestdatetime")))

@@ -125,3 +125,13 @@ def test_cheapest_class_ties_prefer_earlier(spark):
     big = spark.createDataFrame([("p", 1, 100 * GIB, 0, 0)], df.schema)
     row = costs.cheapest_class(big).collect()[0]
     assert row.best_class == "glacier_deep_archive"
+
+
+def test_register_and_publish_views(spark, golden):
+    from bucketscope.sources.catalog import publish_report, register_sources
+
+    register_sources(spark, golden, "t_inventory", "t_access_log")
+    assert spark.sql("SELECT count(*) FROM t_inventory").collect()[0][0] == 7
+    assert spark.sql("SELECT count(*) FROM t_access_log WHERE operation LIKE '%GET%'").collect()[0][0] == 6
+    publish_report(report.prefix_cost_report(spark, golden, as_of=AS_OF), "t_report")
+    assert [r[0] for r in spark.sql("SELECT prefix FROM t_report").collect()] == ["a", "a/b", "root.bin"]
