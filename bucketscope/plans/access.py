@@ -132,7 +132,7 @@ def unread_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.groupBy(top_prefix(F.col("key")).alias("top_prefix")).agg(
         F.count(F.lit(1)).alias("objects"),
         F.count_if(unread).alias("unread_objects"),
-        F.sum(F.when(unread, F.col("size"))).alias("unread_bytes"),
+        F.coalesce(F.sum(F.when(unread, F.col("size"))), F.lit(0)).alias("unread_bytes"),
     )
 
 
