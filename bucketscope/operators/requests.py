@@ -20,9 +20,11 @@ def read_requests(requests: DataFrame) -> DataFrame:
 
 
 def distinct_requests(requests: DataFrame, id_column: str = "requestid") -> DataFrame:
-    """One row per request id: a record delivered twice is the identical line twice.
+    """One row per request id (any copy): a record delivered twice is the identical line twice.
 
     Request ids are unique per record, so the de-duplication shuffle is evenly spread.
+    When only fields parsed from the line are present, ``distinct()`` gives the same
+    rows as a hash aggregate.
     """
     return requests.dropDuplicates([id_column])
 

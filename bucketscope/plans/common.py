@@ -39,9 +39,19 @@ def requests(spark: SparkSession, data_dir: str, fields: tuple[str, ...], keep:
 
 
 def unique_requests(spark: SparkSession, data_dir: str, fields: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per request id among lines that fit the grammar (redeliveries dropped)."""
+    """One row per request id among lines that fit the grammar (redeliveries dropped).
+
+    A record delivered twice is the identical line twice, so without the per-file
+    columns its parsed fields are identical too: a plain ``distinct`` removes the copies.
+    It runs as a hash aggregate that also drops copies map-side, where de-duplicating on
+    the id alone would sort every request. With ``keep`` columns (which differ between
+    copies) the first copy per id is kept instead.
+    """
     fields = tuple(dict.fromkeys(("requestid",) + tuple(fields)))
-    return distinct_requests(requests(spark, data_dir, fields, keep))
+    parsed = requests(spark, data_dir, fields, keep)
+    if keep:
+        return distinct_requests(parsed)
+    return parsed.distinct()
 
 
 def reads(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = (), keep: tuple[str, ...] = ("log_file", "line_no")) -> DataFrame:
