@@ -31,13 +31,25 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     round-robin over the cluster's default parallelism first.
     """
     configure_session(spark)
-    df = spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    df = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < max(2, cores // 2):
+    if _scan_splits(df, path) < max(2, cores // 2):
         df = df.repartition(cores)
     return df
 
 
+_SPLITS: dict[str, int] = {}
+
+
+def _scan_splits(df: DataFrame, path: str) -> int:
+    # Planning a scan lists its files; remember the split count per input path.
+    key = "|".join(sorted(df.inputFiles())) or path
+    if key not in _SPLITS:
+        _SPLITS[key] = df.rdd.getNumPartitions()
+    return _SPLITS[key]
+
+
 def inventory_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, INVENTORY_LINES)
 
