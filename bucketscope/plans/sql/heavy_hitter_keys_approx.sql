@@ -1,0 +1,3 @@
+-- uses: _log_rows
+SELECT key, count(*) AS est_reads FROM read_rows GROUP BY key
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM read_rows)
