@@ -9,39 +9,46 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DIGEST_SCHEMA = "file_name string, delivered_md5 string"
+_DIGEST_SCHEMA = "file_name string, delivered_lines bigint, delivered_size bigint, delivered_md5 string"
 
 
 def _stream_md5(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """MD5 of each file's lines, each followed by '\\n', fed in (file_name, line_no) order.
+    """Line count, byte length and MD5 of each file's lines, each followed by '\\n'.
 
-    Rows arrive sorted within the partition, so one running digest per file suffices and
-    memory stays bounded by one Arrow batch, however large a file is.
+    Rows arrive sorted by (file_name, line_no) within the partition, so one running
+    digest per file suffices and memory stays bounded by one Arrow batch, however large
+    a file is.
     """
-    current, digest = None, None
-    names: list[str] = []
-    digests: list[str] = []
+    out: dict[str, list] = {"file_name": [], "delivered_lines": [], "delivered_size": [], "delivered_md5": []}
+    current, digest, lines, size = None, None, 0, 0
+
+    def close():
+        out["file_name"].append(current)
+        out["delivered_lines"].append(lines)
+        out["delivered_size"].append(size)
+        out["delivered_md5"].append(digest.hexdigest())
+
     for pdf in batches:
         for name, text in zip(pdf["file_name"], pdf["line"]):
             if name != current:
                 if current is not None:
-                    names.append(current)
-                    digests.append(digest.hexdigest())
-                current, digest = name, hashlib.md5()
-            digest.update(text.encode("utf-8", "surrogatepass"))
-            digest.update(b"\n")
-        if len(names) >= 1024:
-            yield pd.DataFrame({"file_name": names, "delivered_md5": digests})
-            names, digests = [], []
+                    close()
+                current, digest, lines, size = name, hashlib.md5(), 0, 0
+            data = text.encode("utf-8", "surrogatepass") + b"\n"
+            digest.update(data)
+            lines += 1
+            size += len(data)
+        if len(out["file_name"]) >= 1024:
+            yield pd.DataFrame(out)
+            out = {k: [] for k in out}
     if current is not None:
-        names.append(current)
-        digests.append(digest.hexdigest())
-    if names:
-        yield pd.DataFrame({"file_name": names, "delivered_md5": digests})
+        close()
+    if out["file_name"]:
+        yield pd.DataFrame(out)
 
 
 def file_digests(lines: DataFrame) -> DataFrame:
-    """Per delivered file: its MD5 in lower-case hex, computed as one sequential stream.
+    """Per delivered file: line count, byte length and MD5 (lower-case hex), in one pass.
 
     A digest is inherently sequential, so each file's lines go to one task; they are
     hash-partitioned by file and sorted by line number, then hashed as they stream by.

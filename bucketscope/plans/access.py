@@ -266,10 +266,22 @@ def hourly_request_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dense_daily(per_day: DataFrame, value: str) -> DataFrame:
-    """Fill every calendar date between a bucket's first and last date (0 where absent)."""
-    spans = per_day.groupBy("bucket_name").agg(F.min("request_date").alias("_lo"), F.max("request_date").alias("_hi"))
-    days = spans.select("bucket_name", F.explode(F.sequence("_lo", "_hi")).alias("request_date"))
-    return days.join(per_day, ["bucket_name", "request_date"], "left").fillna(0, subset=[value])
+    """Fill every calendar date between a bucket's first and last date (0 where absent).
+
+    Each daily row also emits the empty days up to the bucket's next active day, so the
+    calendar comes from the daily rows alone (one pass, no join back).
+    """
+    nxt = F.lead("request_date").over(Window.partitionBy("bucket_name").orderBy("request_date"))
+    spans = per_day.withColumn("_next", nxt)
+    last = F.coalesce(F.date_sub(F.col("_next"), 1), F.col("request_date"))
+    days = spans.select(
+        "bucket_name", F.col("request_date").alias("_day"), F.col(value).alias("_v"),
+        F.explode(F.sequence(F.col("request_date"), last)).alias("request_date"),
+    )
+    return days.select(
+        "bucket_name", "request_date",
+        F.when(F.col("request_date") == F.col("_day"), F.col("_v")).otherwise(F.lit(0)).alias(value),
+    )
 
 
 def bucket_daily_egress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,5 +348,6 @@ def heavy_hitter_keys_approx(spark: SparkSession, data_dir: str, share: float =
     """
     reads = common.reads(spark, data_dir, keep=())
     per_key = reads.groupBy("key").agg(F.count(F.lit(1)).alias("est_reads"))
-    total = reads.select(F.count(F.lit(1))).scalar()
+    # The total from the per-key counts: the same aggregate, so the scan is shared.
+    total = per_key.select(F.sum("est_reads")).scalar()
     return per_key.filter(F.col("est_reads") >= total * F.lit(share))

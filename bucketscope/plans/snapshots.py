@@ -45,62 +45,82 @@ def _snapshot_current(rows: DataFrame) -> DataFrame:
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys added, removed or changed between consecutive snapshots of each bucket.
 
-    Each snapshot's current rows are tagged once as the newer side of their own pair and
-    once as the older side of the next snapshot's pair; one full outer join on
-    (bucket, pair time, key) then compares all pairs at once.
+    Each snapshot's current rows are emitted twice, as the newer side of their own pair
+    and as the older side of the next snapshot's pair, and one aggregation per
+    (pair, bucket, key) compares the two sides: one scan, no self-join.
     """
     manifests = tables.inventory_manifests(spark, data_dir)
     order = mf.with_previous_snapshot(manifests)
-    current = _snapshot_current(_snapshot_rows(spark, data_dir))
-    pairs = order.select("manifest_key", "previous_snapshot_time")
-    nxt = order.select(
-        F.col("bucket").alias("snapshot_bucket"),
-        F.col("previous_snapshot_time").alias("_this"),
-        F.col("snapshot_time").alias("_next"),
-    ).filter(F.col("_this").isNotNull())
-    newer = current.join(pairs, "manifest_key").filter(F.col("previous_snapshot_time").isNotNull()).select(
-        "snapshot_bucket", "snapshot_time", "previous_snapshot_time", "bucket", "key",
-        F.struct("versionid", "size_text", "lastmodifieddate").alias("new"),
-    )
-    older = current.join(nxt, (current.snapshot_bucket == nxt.snapshot_bucket) & (current.snapshot_time == nxt._this)).select(
-        current.snapshot_bucket, F.col("_next").alias("snapshot_time"), F.col("_this").alias("previous_snapshot_time"),
-        "bucket", "key", F.struct("versionid", "size_text", "lastmodifieddate").alias("old"),
-    )
-    both = newer.join(older, ["snapshot_bucket", "snapshot_time", "previous_snapshot_time", "bucket", "key"], "full_outer")
+    order = order.withColumn(
+        "next_snapshot_time",
+        F.lead("snapshot_time").over(Window.partitionBy("bucket").orderBy("snapshot_time", "manifest_key")),
+    )
+    current = _snapshot_current(_snapshot_rows(spark, data_dir)).join(
+        order.select("manifest_key", "previous_snapshot_time", "next_snapshot_time"), "manifest_key"
+    )
+    state = F.struct("versionid", "size_text", "lastmodifieddate")
+    roles = F.filter(
+        F.array(
+            F.when(F.col("previous_snapshot_time").isNotNull(), F.struct(
+                F.lit("new").alias("role"), F.col("snapshot_time").alias("pair_time"),
+                F.col("previous_snapshot_time").alias("pair_previous"))),
+            F.when(F.col("next_snapshot_time").isNotNull(), F.struct(
+                F.lit("old").alias("role"), F.col("next_snapshot_time").alias("pair_time"),
+                F.col("snapshot_time").alias("pair_previous"))),
+        ),
+        lambda r: r.isNotNull(),
+    )
+    sides = current.select("snapshot_bucket", "bucket", "key", state.alias("state"), F.explode(roles).alias("r"))
+    pairs = sides.groupBy("snapshot_bucket", F.col("r.pair_time").alias("snapshot_time"),
+                          F.col("r.pair_previous").alias("previous_snapshot_time"), "bucket", "key").agg(
+        F.first(F.when(F.col("r.role") == "new", F.col("state")), ignorenulls=True).alias("new"),
+        F.first(F.when(F.col("r.role") == "old", F.col("state")), ignorenulls=True).alias("old"),
+    )
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
         .when(~F.col("old").eqNullSafe(F.col("new")), "modified")
     )
-    return both.select(
+    return pairs.select(
         "bucket", "snapshot_time", "previous_snapshot_time", "key", change.alias("change"),
         numeric_long(F.col("old.size_text")).alias("old_size"), numeric_long(F.col("new.size_text")).alias("new_size"),
     ).filter(F.col("change").isNotNull())
 
 
 def snapshot_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per bucket and snapshot: objects, bytes, non-current versions, markers, growth."""
+    """Per bucket and snapshot: objects, bytes, non-current versions, markers, growth.
+
+    One scan and three aggregations: per version of a key, per key, per snapshot.
+    """
     manifests = tables.inventory_manifests(spark, data_dir)
     rows = _snapshot_rows(spark, data_dir)
-    current = _snapshot_current(rows).groupBy("manifest_key").agg(
-        F.count(F.lit(1)).alias("objects"), F.sum(numeric_long(F.col("size_text"))).alias("total_bytes")
-    )
-    noncurrent = rows.filter((F.col("islatest") == "false") & (F.col("isdeletemarker") == "false"))
-    nc_versions = noncurrent.groupBy("manifest_key", "key", "versionid").agg(
-        F.first(numeric_long(F.col("size")), ignorenulls=True).alias("size")
-    )
-    nc = nc_versions.groupBy("manifest_key").agg(
-        F.count(F.lit(1)).alias("noncurrent_versions"), F.sum("size").alias("noncurrent_bytes")
-    )
-    markers = (
-        rows.filter(F.col("isdeletemarker") == "true")
-        .select("manifest_key", "key", "versionid")
-        .distinct()
-        .groupBy("manifest_key")
-        .agg(F.count(F.lit(1)).alias("delete_markers"))
+    current = (F.col("islatest") == "true") & (F.col("isdeletemarker") == "false")
+    noncurrent = (F.col("islatest") == "false") & (F.col("isdeletemarker") == "false")
+    size = numeric_long(F.col("size"))
+    ts = iso_instant(F.col("lastmodifieddate"))
+    per_version = rows.groupBy("manifest_key", "bucket", "key", "versionid").agg(
+        F.max(F.when(current, ts)).alias("_cur_ts"),
+        F.max_by(F.when(current, size), F.when(current, ts)).alias("_cur_size"),
+        F.max(F.when(noncurrent, F.lit(1))).alias("_nc"),
+        F.max(F.when(noncurrent, size)).alias("_nc_size"),
+        F.max(F.when(F.col("isdeletemarker") == "true", F.lit(1))).alias("_dm"),
+    )
+    per_key = per_version.groupBy("manifest_key", "bucket", "key").agg(
+        F.max_by("_cur_size", "_cur_ts").alias("_size"),
+        F.max(F.col("_cur_ts").isNotNull()).alias("_current"),
+        F.count("_nc").alias("_nc"),
+        F.sum(F.when(F.col("_nc") == 1, F.col("_nc_size"))).alias("_nc_bytes"),
+        F.count("_dm").alias("_dm"),
+    )
+    per_snapshot = per_key.groupBy("manifest_key").agg(
+        F.count_if(F.col("_current")).alias("objects"),
+        F.sum(F.when(F.col("_current"), F.col("_size"))).alias("total_bytes"),
+        F.sum("_nc").alias("noncurrent_versions"),
+        F.sum("_nc_bytes").alias("noncurrent_bytes"),
+        F.sum("_dm").alias("delete_markers"),
     )
     snaps = mf.with_previous_snapshot(manifests)
-    joined = snaps.join(current, "manifest_key", "left").join(nc, "manifest_key", "left").join(markers, "manifest_key", "left")
+    joined = snaps.join(per_snapshot, "manifest_key", "left")
     joined = joined.fillna(0, subset=["objects", "total_bytes", "noncurrent_versions", "noncurrent_bytes", "delete_markers"])
     prev_bytes = F.lag("total_bytes").over(Window.partitionBy("bucket").orderBy("snapshot_time", "manifest_key"))
     return joined.select(
@@ -128,28 +148,49 @@ def delete_marker_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bucket: delete markers hiding objects in the newest snapshot, and expired markers."""
     manifests = tables.inventory_manifests(spark, data_dir)
     rows = _snapshot_rows(spark, data_dir, newest_only=True)
-    per_key = rows.groupBy("snapshot_bucket", "key").agg(
-        F.max(F.when((F.col("isdeletemarker") == "true") & (F.col("islatest") == "true"), F.lit(True))).alias("_marker"),
-        F.max(F.when(F.col("isdeletemarker") == "false", F.lit(True))).alias("_has_data"),
-    ).filter(F.col("_marker"))
-    hidden = rows.filter(F.col("isdeletemarker") == "false").join(
-        per_key.select("snapshot_bucket", "key"), ["snapshot_bucket", "key"], "left_semi"
-    ).groupBy("snapshot_bucket", "key", "versionid").agg(F.first(numeric_long(F.col("size")), ignorenulls=True).alias("size"))
-    hidden_bytes = hidden.groupBy("snapshot_bucket").agg(F.sum("size").alias("hidden_bytes"))
+    data = F.col("isdeletemarker") == "false"
+    per_version = rows.groupBy("snapshot_bucket", "key", "versionid").agg(
+        F.max(F.when((F.col("isdeletemarker") == "true") & (F.col("islatest") == "true"), F.lit(1))).alias("_marker"),
+        F.max(F.when(data, F.lit(1))).alias("_data"),
+        F.max(F.when(data, numeric_long(F.col("size")))).alias("_size"),
+    )
+    per_key = per_version.groupBy("snapshot_bucket", "key").agg(
+        F.max("_marker").alias("_marker"),
+        F.max("_data").alias("_has_data"),
+        F.sum(F.when(F.col("_data") == 1, F.col("_size"))).alias("_hidden"),
+    ).filter(F.col("_marker") == 1)
     markers = per_key.groupBy("snapshot_bucket").agg(
-        F.count(F.lit(1)).alias("latest_markers"), F.count_if(F.col("_has_data").isNull()).alias("expired_markers")
+        F.count(F.lit(1)).alias("latest_markers"),
+        F.count_if(F.col("_has_data").isNull()).alias("expired_markers"),
+        F.sum("_hidden").alias("hidden_bytes"),
     )
     buckets = mf.newest_snapshots(manifests).select(F.col("bucket").alias("snapshot_bucket"))
-    out = buckets.join(markers, "snapshot_bucket", "left").join(hidden_bytes, "snapshot_bucket", "left")
+    out = buckets.join(markers, "snapshot_bucket", "left")
     out = out.fillna(0, subset=["latest_markers", "expired_markers", "hidden_bytes"])
     return out.select(F.col("snapshot_bucket").alias("bucket"), "latest_markers", "expired_markers", "hidden_bytes")
 
 
 def stale_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Objects the prefix report counts although no bucket's newest snapshot lists them as current."""
-    rows = _snapshot_rows(spark, data_dir, newest_only=True)
-    live = rows.filter(inv.is_current(rows)).select("key")
-    return common.objects(spark, data_dir).join(live, "key", "left_anti").select("key", "size", "lastmodified_ts")
+    """Objects the prefix report counts although no bucket's newest snapshot lists them as current.
+
+    One scan: every listing row learns from the (small) file list whether its file
+    belongs to a newest snapshot, then one aggregation per key decides.
+    """
+    manifests = tables.inventory_manifests(spark, data_dir)
+    newest_files = mf.snapshot_files(manifests).join(
+        mf.newest_snapshots(manifests).select("manifest_key"), "manifest_key", "left_semi"
+    ).select("file_name").distinct().withColumn("_newest", F.lit(True))
+    rows = common.inventory(spark, data_dir).join(newest_files, "file_name", "left")
+    typed = inv.current_versions(rows).select(
+        "key", numeric_long(F.col("size")).alias("size"), iso_instant(F.col("lastmodifieddate")).alias("lastmodified_ts"),
+        "_newest",
+    )
+    objects = typed.groupBy("key").agg(
+        F.max_by("size", "lastmodified_ts").alias("size"),
+        F.max("lastmodified_ts").alias("lastmodified_ts"),
+        F.max("_newest").alias("_live"),
+    )
+    return objects.filter(F.col("_live").isNull()).select("key", "size", "lastmodified_ts")
 
 
 def latest_snapshot_prefix_sizes(spark: SparkSession, data_dir: str, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
