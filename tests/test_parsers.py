@@ -111,3 +111,13 @@ def test_request_time_drops_offset(spark):
     )
     row = parsed_requests(df, ("key",)).collect()[0]
     assert str(row.request_ts) == "2025-07-29 23:59:59"
+
+
+def test_header_option_keeps_first_line(spark):
+    # Made-up listing lines of a file without a header.
+    lines = spark.createDataFrame(
+        [("f", 1, '"b","k1","","true","false","1","t","S"'), ("f", 2, '"b","k2","","true","false","2","t","S"')],
+        "file_name string, line_no bigint, line string",
+    )
+    assert [r.key for r in read_inventory(lines).collect()] == ["k2"]
+    assert sorted(r.key for r in read_inventory(lines, header=False).collect()) == ["k1", "k2"]
