@@ -59,14 +59,6 @@ def file_digests(lines: DataFrame) -> DataFrame:
     return ordered.select("file_name", "line").mapInPandas(_stream_md5, _DIGEST_SCHEMA)
 
 
-def file_stats(lines: DataFrame) -> DataFrame:
-    """Per delivered file: line count and byte length of its lines joined by '\\n' with a final '\\n'."""
-    return lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("delivered_lines"),
-        F.sum(F.octet_length("line") + F.lit(1)).alias("delivered_size"),
-    )
-
-
 def delivery_status(listed: DataFrame, delivered: DataFrame) -> DataFrame:
     """Compare listed files (file_name, manifest_key, listed_size, listed_md5) with delivered
     statistics (file_name, delivered_lines, delivered_size, delivered_md5).

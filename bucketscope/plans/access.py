@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bucketscope.functions.columns import http_status, is_read, numeric_long, top_prefix, utc_literal, window_start
+from bucketscope.functions.columns import http_status, is_read, top_prefix, utc_literal, window_start
 from bucketscope.operators.sessions import sessionize
 from bucketscope.plans import common
 from bucketscope.sources import tables

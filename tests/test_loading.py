@@ -1,11 +1,9 @@
 import hashlib
 
-import pytest
 from pyspark.sql import functions as F
 
 from bucketscope.operators import loading
 from bucketscope.plans import ingest, snapshots
-from bucketscope.sources import manifests as mf
 
 from builders import HEADER, listing, write_tables
 

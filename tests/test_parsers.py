@@ -1,7 +1,6 @@
 import os
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from bucketscope.sources.access_log import LOG_FIELDS, parse_access_log, parsed_requests
