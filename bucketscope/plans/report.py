@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from bucketscope.functions.columns import DEFAULT_MAX_DEPTH
 from bucketscope.functions.pricing import DEFAULT_PRICES, PRICED_CLASSES, PriceList
-from bucketscope.operators import costs, inventory as inv, prefixes as pfx
-from bucketscope.operators.requests import attach_object_size as attach_size
+from bucketscope.operators import costs, inventory as inv, prefixes as pfx, skew
+from bucketscope.operators.requests import read_requests as read_filter
 from bucketscope.plans import common
 from bucketscope.sources import tables
 from bucketscope.sources.access_log import parse_access_log as parse_log_lines
+from bucketscope.sources.access_log import parsed_requests
 from bucketscope.sources.inventory_csv import read_inventory as parse_listing
 
 
@@ -66,11 +67,24 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.reads(spark, data_dir).select("log_file", "line_no", "log_ts", "operation", "key")
 
 
-def attach_object_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_object_size(spark: SparkSession, data_dir: str, hot_share: float = 0.01) -> DataFrame:
+    """Each read with the current size of its object; reads of unknown keys are dropped.
+
+    Keys drawing at least ``hot_share`` of the reads in a sample of the log files are
+    spread over several tasks (``operators.skew``); the result is the plain join's.
+    """
     reads = read_requests(spark, data_dir)
-    return attach_size(reads, common.objects(spark, data_dir)).select(
-        "log_file", "line_no", "log_ts", "operation", "key", "size"
-    )
+    sample = read_requests_of(tables.sample_files(spark, data_dir, tables.ACCESS_LINES))
+    hot = skew.hot_keys(sample.select("key"), "key", hot_share)
+    objects = common.objects(spark, data_dir).select("key", "size")
+    joined = skew.salted_join(reads, objects, "key", hot, ("log_file", "line_no"))
+    return joined.select("log_file", "line_no", "log_ts", "operation", "key", "size")
+
+
+def read_requests_of(lines: DataFrame) -> DataFrame:
+    """Reads (log_file, line_no, log_ts, operation, key) of a DataFrame of log lines."""
+    parsed = parsed_requests(lines, ("operation", "key")).withColumnRenamed("request_ts", "log_ts")
+    return read_filter(parsed).select("log_file", "line_no", "log_ts", "operation", "key")
 
 
 # -------------------------------------------------------------------- prefix roll-ups

@@ -60,3 +60,15 @@ def inventory_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, ACCESS_LINES)
+
+
+def sample_files(spark: SparkSession, data_dir: str, name: str, max_files: int = 64) -> DataFrame:
+    """Up to ``max_files`` of a table's files, evenly spread over its file list.
+
+    Sampling whole files reads only a fraction of the data, where sampling rows would
+    read all of it.
+    """
+    configure_session(spark)
+    files = sorted(spark.read.parquet(table_path(data_dir, name)).inputFiles())
+    step = max(1, len(files) // max_files)
+    return spark.read.parquet(*files[::step][:max_files])

@@ -135,3 +135,18 @@ def test_register_and_publish_views(spark, golden):
     assert spark.sql("SELECT count(*) FROM t_access_log WHERE operation LIKE '%GET%'").collect()[0][0] == 6
     publish_report(report.prefix_cost_report(spark, golden, as_of=AS_OF), "t_report")
     assert [r[0] for r in spark.sql("SELECT prefix FROM t_report").collect()] == ["a", "a/b", "root.bin"]
+
+
+def test_salted_join_equals_plain_join(spark, sf001):
+    from bucketscope.operators import skew
+
+    reads = report.read_requests(spark, sf001)
+    objects = common.objects(spark, sf001).select("key", "size")
+    hot = skew.hot_keys(reads.select("key"), "key", 0.01)
+    assert "static/app/bundle.min.js" in hot
+    salted = skew.salted_join(reads, objects, "key", hot, ("log_file", "line_no"), buckets=8)
+    plain = reads.join(objects, "key")
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
+    job = report.attach_object_size(spark, sf001)
+    assert job.count() == plain.count()
