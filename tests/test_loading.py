@@ -98,10 +98,11 @@ def test_snapshot_changes_and_ingest_quarantine(spark, workdir):
     ingest.load_inventory_snapshots(spark, folder, table, quarantine)
     reasons = sorted((r.file_name, r.reason) for r in spark.read.parquet(quarantine).collect())
     assert reasons == [("inv/b/2.csv", "field_count"), ("inv/x/stray.csv", "unlisted_file")]
-    loaded = spark.read.parquet(table)
+    loaded = loading.read_snapshot_table(spark, table)
     assert loaded.count() == 6
-    # Loading again replaces the partitions instead of appending to them.
+    # Loading again replaces the snapshots for readers; the quarantine keeps each line once.
     ingest.load_inventory_snapshots(spark, folder, table, quarantine)
-    assert spark.read.parquet(table).count() == 6
+    assert loading.read_snapshot_table(spark, table).count() == 6
+    assert spark.read.parquet(quarantine).count() == 2
     growth = {(r.bucket, r.objects, r.total_bytes, r.bytes_change) for r in snapshots.snapshot_growth(spark, folder).collect()}
     assert ("b", 2, 30, None) in growth and ("b", 2, 41, 11) in growth
