@@ -43,11 +43,11 @@ _SPLITS: dict[str, int] = {}
 
 
 def _scan_splits(df: DataFrame, path: str) -> int:
-    # Planning a scan lists its files; remember the split count per input path.
-    key = "|".join(sorted(df.inputFiles())) or path
-    if key not in _SPLITS:
-        _SPLITS[key] = df.rdd.getNumPartitions()
-    return _SPLITS[key]
+    # Planning a scan lists its files; remember the split count per input path. It only
+    # decides whether a small input is spread over the cores, never what a job returns.
+    if path not in _SPLITS:
+        _SPLITS[path] = df.rdd.getNumPartitions()
+    return _SPLITS[path]
 
 
 def inventory_lines(spark: SparkSession, data_dir: str) -> DataFrame:
