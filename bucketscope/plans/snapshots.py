@@ -99,6 +99,7 @@ def snapshot_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     size = numeric_long(F.col("size"))
     ts = iso_instant(F.col("lastmodifieddate"))
     per_version = rows.groupBy("manifest_key", "bucket", "key", "versionid").agg(
+        F.max(F.when(current, F.lit(1))).alias("_cur"),
         F.max(F.when(current, ts)).alias("_cur_ts"),
         F.max_by(F.when(current, size), F.when(current, ts)).alias("_cur_size"),
         F.max(F.when(noncurrent, F.lit(1))).alias("_nc"),
@@ -107,7 +108,7 @@ def snapshot_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_key = per_version.groupBy("manifest_key", "bucket", "key").agg(
         F.max_by("_cur_size", "_cur_ts").alias("_size"),
-        F.max(F.col("_cur_ts").isNotNull()).alias("_current"),
+        (F.max("_cur") == 1).alias("_current"),
         F.count("_nc").alias("_nc"),
         F.sum(F.when(F.col("_nc") == 1, F.col("_nc_size"))).alias("_nc_bytes"),
         F.count("_dm").alias("_dm"),

@@ -106,3 +106,13 @@ def test_snapshot_changes_and_ingest_quarantine(spark, workdir):
     assert spark.read.parquet(quarantine).count() == 2
     growth = {(r.bucket, r.objects, r.total_bytes, r.bytes_change) for r in snapshots.snapshot_growth(spark, folder).collect()}
     assert ("b", 2, 30, None) in growth and ("b", 2, 41, 11) in growth
+
+
+def test_growth_counts_a_current_row_with_an_unreadable_time(spark, workdir):
+    # Made-up listing: one current row carries a modification time that does not parse.
+    files = {"inv/b/1.csv": [HEADER, listing("b", "k1", "v1", "true", "false", 10, "2026-01-01T00:00:00.000Z"),
+                             listing("b", "k2", "v1", "true", "false", 20, "not-a-time")]}
+    manifests = [{"manifest_key": "inventory/b/daily-full/2026-01-04T01-00Z/manifest.json", "bucket": "b", "files": [("inv/b/1.csv", 1, None)]}]
+    folder = write_tables(spark, workdir, files, {"l": ["x"]}, manifests)
+    row = snapshots.snapshot_growth(spark, folder).collect()[0]
+    assert row.objects == 2
