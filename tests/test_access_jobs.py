@@ -82,3 +82,20 @@ def test_topk_and_tiering_small(spark, workdir):
     assert [(r.requester, r.requests, r.bytes_sent) for r in top] == [("u1", 1, 100), ("u2", 1, 0)]
     hot = access.hot_objects_topk(spark, folder).collect()
     assert [(r.rank, r.key, r.reads_30d) for r in hot] == [(1, "k1", 2), (2, "k2", 1)]
+
+
+def test_latency_percentiles_within_rank_tolerance(spark, sf001):
+    out = access.latency_percentiles_approx(spark, sf001).toPandas().set_index("operation")
+    reqs = common.unique_requests(spark, sf001, ("operation", "totaltime")).toPandas()
+    reqs = reqs[reqs.totaltime.str.fullmatch(r"[0-9]+")]
+    reqs["ms"] = reqs.totaltime.astype("int64")
+    for operation, g in reqs.groupby("operation"):
+        values = sorted(g.ms)
+        n = len(values)
+        assert out.loc[operation, "requests"] == n
+        for column, q in (("p50", 0.50), ("p95", 0.95), ("p99", 0.99)):
+            v = out.loc[operation, column]
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            # Some rank held by the value lies within 0.01 * n of q * n.
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (operation, column)
