@@ -23,7 +23,7 @@ ORDER = 3
 BACKOFF = 0.4
 SHARE_BYTES = 8 << 20
 TABLE_BYTES = 4 << 20
-KEY_BITS = 36  # within a partition, so that the rare n-grams that share a key stay as rare at any size
+KEY_BITS = 40  # within a partition, so that the rare n-grams that share a key stay as rare at any size
 
 
 def packed(values: np.ndarray) -> bytes:
