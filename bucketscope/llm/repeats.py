@@ -17,12 +17,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketscope.llm.tables import map_groups, read_documents
+from bucketscope.llm.tables import compressed_text, map_groups, read_documents
 from bucketscope.llm.words import constants, mix, slices, spread, words_of
 
 WINDOW = 50
-BUCKET_BYTES = 2 << 20
-BATCH_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
+BATCH_BYTES = 6 << 20
+WORD_BYTES = 5  # of a word's hash; windows are equal if all their words are
 
 
 def folded(values: np.ndarray, size: int, join) -> np.ndarray:
@@ -97,7 +98,7 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             places = starts - words.first[owner]
             found = covered_spans(ids[owner[settled]], places[settled], size)
             none = pa.nulls(len(found["start"]), pa.binary())
-            yield pa.RecordBatch.from_pydict({"bucket": -1 - found["start"], "words": none, "runs": none} | found)
+            yield pa.RecordBatch.from_pydict({"bucket": -1 - found["doc_id"] % 65536, "words": none, "runs": none} | found)
             owner, starts, places = owner[~settled], starts[~settled], places[~settled]
             lowest = minimisers(hashes, size)[starts]
             breaks = np.append(True, (lowest[1:] != lowest[:-1]) | (starts[1:] != starts[:-1] + 1) | (owner[1:] != owner[:-1]))
@@ -111,7 +112,8 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             rows = {"bucket": bucket[ends - 1], "words": [], "runs": []}
             for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
                 packed = hashes[spread(starts[first[start:end]], lengths[start:end] + size - 1)]
-                rows["words"].append(zstandard.compress(packed.tobytes(), 1))
+                packed = packed.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]
+                rows["words"].append(zstandard.compress(packed.tobytes(), 3))
                 rows["runs"].append(runs[start:end].tobytes())
             none = pa.nulls(len(ends), pa.int64())
             yield pa.RecordBatch.from_pydict(rows | {"doc_id": none, "start": none, "end": none})
@@ -119,7 +121,10 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     def compare(group):
         if group["bucket"][0].as_py() < 0:
             return group.select(["doc_id", "start", "end"])
-        words = np.frombuffer(b"".join(zstandard.decompress(x.as_py()) for x in group["words"]), dtype=np.uint64)
+        packed = b"".join(zstandard.decompress(x.as_py()) for x in group["words"])
+        words = np.zeros((len(packed) // WORD_BYTES, 8), dtype=np.uint8)
+        words[:, :WORD_BYTES] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, WORD_BYTES)
+        words = words.view(np.uint64).ravel()
         ids, places, lengths = np.frombuffer(b"".join(x.as_py() for x in group["runs"]), dtype=np.int64).reshape(-1, 3).T
         begins = np.cumsum(lengths + size - 1) - lengths - size + 1
         owner = np.repeat(np.arange(len(ids)), lengths)
@@ -142,10 +147,10 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     spans = repeated_spans(docs, size).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches):
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (whole.slice(start, 1000) for whole in batches for start in range(0, whole.num_rows, 1000)):
             rows = []
             for doc_id, text, starts, ends in zip(*(column.to_pylist() for column in batch.columns)):
-                words, kept, done = (text or "").encode().split(), [], 0
+                words, kept, done = zstandard.decompress(text).split(), [], 0
                 for start, end in sorted(zip(starts or [], ends or [])):
                     kept += words[done:start]
                     done = max(done, end)
@@ -153,7 +158,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                 rows.append((doc_id, b" ".join(kept).decode(), len(words), len(words) - len(kept)))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["doc_id", "text", "n_words", "n_removed"])
 
-    joined = docs.join(spans, "doc_id", "left")
+    joined = compressed_text(docs).join(spans, "doc_id", "left")
     return joined.mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
 
 

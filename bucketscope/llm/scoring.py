@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketscope.llm.tables import map_groups, read_documents
+from bucketscope.llm.tables import compressed_text, map_groups, plain_text, read_documents
 from bucketscope.llm.words import grams, words_of
 
 ORDER = 3
@@ -60,18 +60,10 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     bits = max(0, int(size // TABLE_BYTES).bit_length())
     share = F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(size // SHARE_BYTES + 1))
 
-    def pack(batches):
-        for batch in batches:
-            texts = [zstandard.compress((text.as_py() or "").encode(), 1) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("share"), batch.column("doc_id"), pa.array(texts, pa.binary())], ["share", "doc_id", "data"])
-
-    dealt = docs.select(share.alias("share"), "doc_id", "text").mapInArrow(pack, "share long, doc_id long, data binary")
-
-    def texts_of(group: pa.Table) -> pa.Array:
-        return pa.array([zstandard.decompress(x.as_py()).decode() for x in group["data"]], pa.large_string())
+    dealt = compressed_text(docs.select(share.alias("share"), "doc_id", "text")).withColumnRenamed("text", "data")
 
     def count(group):
-        keys, inside, _ = ngrams(texts_of(group), order, bits)
+        keys, inside, _ = ngrams(plain_text(group["data"]), order, bits)
         keys, counts = np.unique(keys[inside], return_counts=True)
         tables, starts = np.unique(keys >> np.uint64(KEY_BITS), return_index=True)
         rows = {"share": np.full(len(tables), group["share"][0].as_py()), "part": tables.astype(np.int64), "keys": [], "counts": []}
@@ -97,7 +89,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     def score(group):
         part = group["part"].to_numpy()
         own = group.filter(pa.array(part < 0))
-        keys, inside, first = ngrams(texts_of(own), order, bits)
+        keys, inside, first = ngrams(plain_text(own["data"]), order, bits)
         counts = np.zeros(keys.shape)
         if inside.any():
             tables = group.filter(pa.array(part >= 0)).sort_by("part")

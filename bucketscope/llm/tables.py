@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from bucketscope.session import scratch_dir
@@ -58,3 +59,21 @@ def map_groups(frame: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.
                 yield from result.to_batches()
 
     return frame.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
+def compressed_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` as zstandard binaries, for shuffles of whole texts; a null text becomes empty."""
+    place = docs.columns.index("text")
+    kinds = [f"`{name}` {'binary' if name == 'text' else kind}" for name, kind in docs.dtypes]
+
+    def run(batches):
+        for batch in batches:
+            texts = [zstandard.compress((text.as_py() or "").encode(), 1) for text in batch.column("text")]
+            yield batch.set_column(place, "text", pa.array(texts, pa.binary()))
+
+    return docs.mapInArrow(run, ", ".join(kinds))
+
+
+def plain_text(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """The texts behind the binaries of ``compressed_text``."""
+    return pa.array([zstandard.decompress(text.as_py()).decode() for text in texts], pa.large_string())
