@@ -232,7 +232,9 @@ def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> SkipChai
                 before[link[linked]] = graph.labels[linked]
                 after[linked] = graph.labels[link[linked]]
                 around += [before, after]
-            yield pa.RecordBatch.from_pydict(dict(zip(names, [graph.shapes, graph.labels, *around])))
+            # patterns can't tell what a word is that equals one they found elsewhere
+            sure = (graph.labels > 0) | (np.maximum(around[2], around[3]) <= 0)
+            yield pa.RecordBatch.from_pydict({name: column[sure] for name, column in zip(names, [graph.shapes, graph.labels, *around])})
 
     rows = docs.where(place < share).select("text").mapInArrow(describe, ", ".join(f"{name} long" for name in names))
     table = rows.groupBy(*names).count().toArrow()  # bounded by the sample
