@@ -59,7 +59,7 @@ def test_patterns_find_each_kind():
 
 
 def test_repeated_mentions_are_found_without_their_pattern(spark, docs, no_docs):
-    rows = [(n, f"in {1900 + n} call +1 (555) 555-{n:04d} or write, then call +1 (555) 555-{n:04d} by {1900 + n}") for n in range(300)]
+    rows = [(n, f"in {1900 + n} call +1 (555) 555-{n:04d} or write, then call +1 (555) 555-{n:04d} by {1900 + n} in room {n % 90}") for n in range(300)]
     field = personal_data.train(spark.createDataFrame(rows, "doc_id long, text string"))
     text = "reach +1 (555) 555-0100 at noon " + "or later " * 50 + "on 555-0100 again, room 12"
     base, every = personal_data.find_spans(pa.array([text]), field)[0]
