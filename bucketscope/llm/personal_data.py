@@ -28,7 +28,7 @@ from bucketscope.llm.words import slices, text_bytes
 KINDS = ("email", "ip", "card", "phone")
 LABELS = len(KINDS) + 1  # 0: not personal
 SAMPLE_DOCUMENTS = 20_000
-CERTAIN = 0.95
+CERTAIN = 0.9
 ROUNDS = 8
 Span = tuple[int, int, int]  # kind, start and end in code points
 
