@@ -71,8 +71,10 @@ def key_prefixes(key: Column, max_depth: int | None = DEFAULT_MAX_DEPTH) -> Colu
     )
 
 
-def utc_literal(instant: dt.datetime | str) -> Column:
-    """A timestamp literal for a UTC instant given as a naive/aware datetime or ISO text."""
+def utc_literal(instant: dt.datetime | str | None) -> Column:
+    """A timestamp literal for a UTC instant given as a naive/aware datetime or ISO text; the current time if None."""
+    if instant is None:
+        return F.current_timestamp()
     if isinstance(instant, str):
         instant = dt.datetime.fromisoformat(instant)
     if instant.tzinfo is not None:

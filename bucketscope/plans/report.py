@@ -67,17 +67,14 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.reads(spark, data_dir).select("log_file", "line_no", "log_ts", "operation", "key")
 
 
-def attach_object_size(spark: SparkSession, data_dir: str, hot_share: float = 0.01, sample_fraction: float = 0.05) -> DataFrame:
+def attach_object_size(spark: SparkSession, data_dir: str, hot_share: float = 0.01) -> DataFrame:
     """Each read with the current size of its object; reads of unknown keys are dropped.
 
-    Keys drawing at least ``hot_share`` of the reads in a sample (a share of the lines of
-    a few log files, parsed before anything else) are spread over several tasks
-    (``operators.skew``); the result is the plain join's whatever the sample holds.
+    Keys drawing at least ``hot_share`` of all reads are spread over several tasks
+    (``operators.skew``).
     """
     reads = read_requests(spark, data_dir)
-    lines = tables.sample_files(spark, data_dir, tables.ACCESS_LINES).sample(fraction=sample_fraction, seed=17)
-    sample = read_requests_of(lines)
-    hot = skew.hot_keys(sample.select("key"), "key", hot_share)
+    hot = skew.hot_keys(reads.select("key"), "key", hot_share)
     objects = common.objects(spark, data_dir).select("key", "size")
     joined = skew.salted_join(reads, objects, "key", hot, ("log_file", "line_no"))
     return joined.select("log_file", "line_no", "log_ts", "operation", "key", "size")

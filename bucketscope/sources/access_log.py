@@ -77,14 +77,17 @@ def _group_index(field_no: int) -> int:
     return field_no if field_no <= 18 else field_no + 1
 
 
-def line_parts(line: Column) -> Column:
-    """An array whose element ``i`` is capture group ``i`` of the grammar, or null if no match."""
-    fast = F.split(F.regexp_replace(line, F.lit(LOG_PATTERN), F.lit(_REPLACEMENT)), _SEP, -1)
+def line_parts(line: Column, rewritten: Column) -> Column:
+    """An array whose element ``i`` is capture group ``i`` of the grammar, or null if no match.
+
+    ``rewritten`` is the line with its match replaced by the groups, each after a separator;
+    a line that does not match stays as it is and so starts with none.
+    """
     slow = F.array(F.lit(""), *[F.regexp_extract(line, LOG_PATTERN, i) for i in range(1, _GROUPS + 1)])
     has_sep = F.instr(line, _SEP) > 0
     return (
         F.when(has_sep & line.rlike(LOG_PATTERN), slow)
-        .when(~has_sep & (F.size(fast) == _GROUPS + 1), fast)
+        .when(~has_sep & rewritten.startswith(_SEP), F.split(rewritten, _SEP, -1))
     )
 
 
@@ -94,7 +97,9 @@ def parse_fields(lines: DataFrame, fields: tuple[str, ...] = LOG_FIELDS, keep: t
     Also adds ``long_form`` (true when the six optional fields are present, null when the
     line does not parse), so callers can count line forms.
     """
-    parts = evaluate_once(lines, line_parts(F.col("line")), "_p", keep)
+    rewritten = F.regexp_replace("line", F.lit(LOG_PATTERN), F.lit(_REPLACEMENT))
+    parts = evaluate_once(lines, rewritten, "_rewritten", tuple(dict.fromkeys((*keep, "line"))))
+    parts = evaluate_once(parts, line_parts(F.col("line"), F.col("_rewritten")), "_p", keep)
     present = F.get(F.col("_p"), _OPTIONAL_BLOCK) != ""
     columns = [F.col(c) for c in keep]
     for name in fields:
