@@ -170,7 +170,8 @@ def read_token_files(files: DataFrame, with_ids: bool = True) -> DataFrame:
                     yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return files.select("path", "size", "start").repartition("path").mapInArrow(read, schema)
+    # a number of partitions of its own, as adaptive execution would join these few small rows into one task
+    return files.select("path", "size", "start").repartition(max(1, files.count())).mapInArrow(read, schema)
 
 
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
