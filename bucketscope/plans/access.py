@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bucketscope.functions.columns import http_status, is_read, top_prefix, utc_literal, window_start
-from bucketscope.operators.sessions import sessionize
+from bucketscope.operators.sessions import sessions
 from bucketscope.plans import common
 from bucketscope.sources import tables
 from bucketscope.sources.access_log import parse_fields
@@ -95,14 +95,13 @@ def top_requesters(spark: SparkSession, data_dir: str, top: int = 5) -> DataFram
     return ranked.filter(F.col("rank") <= top).select("bucket_name", "rank", "requester", "requests", "bytes_sent")
 
 
-def hot_objects_topk(spark: SparkSession, data_dir: str, as_of: dt.datetime = common.REPORTING_INSTANT, days: int = 30, top: int = 100) -> DataFrame:
+def hot_objects_topk(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, days: int = 30, top: int = 100) -> DataFrame:
     """The most-read keys over the trailing window (every delivered line counts)."""
     reads = common.reads(spark, data_dir, keep=()).filter(F.col("key") != "-")
-    since = window_start(utc_literal(as_of), days)
-    per_key = reads.groupBy("key").agg(
-        F.count_if(F.col("log_ts") >= since).alias("reads_30d"), F.max("log_ts").alias("last_read")
-    )
-    best = per_key.filter(F.col("reads_30d") > 0).orderBy(F.desc("reads_30d"), F.asc("key")).limit(top)
+    # The window has no end, so a key read in it also has its last read there.
+    recent = reads.filter(F.col("log_ts") >= window_start(utc_literal(as_of), days))
+    per_key = recent.groupBy("key").agg(F.count(F.lit(1)).alias("reads_30d"), F.max("log_ts").alias("last_read"))
+    best = per_key.orderBy(F.desc("reads_30d"), F.asc("key")).limit(top)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("reads_30d"), F.asc("key"))))
     return ranked.select("rank", "key", "reads_30d", "last_read")
 
@@ -156,7 +155,7 @@ def partial_read_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def access_tiering(spark: SparkSession, data_dir: str, as_of: dt.datetime = common.REPORTING_INSTANT) -> DataFrame:
+def access_tiering(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Objects as hot/warm/cool/cold by their last read, with counts and bytes per tier."""
     last = common.reads(spark, data_dir, keep=()).groupBy("key").agg(F.max("log_ts").alias("last_read"))
     objects = common.objects(spark, data_dir).join(last, "key", "left")
@@ -246,15 +245,8 @@ def requester_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 18
     """Each requester's activity split into sessions at idle gaps over ``gap_seconds``."""
     reqs = common.unique_requests(spark, data_dir, ("requester", "bucket_name"))
     reqs = reqs.filter((F.col("requester") != "-") & F.col("request_ts").isNotNull())
-    sessions = sessionize(reqs.select("requester", "bucket_name", "request_ts"), "requester", "request_ts", gap_seconds)
-    per_bucket = sessions.groupBy("requester", "session_start", "bucket_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("request_ts").alias("_end")
-    )
-    return per_bucket.groupBy("requester", "session_start").agg(
-        F.max("_end").alias("session_end"),
-        F.sum("_n").alias("requests"),
-        F.count(F.lit(1)).alias("buckets"),
-    ).select("requester", "session_start", "session_end", "requests", "buckets")
+    found = sessions(reqs, "requester", "request_ts", "bucket_name", gap_seconds)
+    return found.select("requester", "session_start", "session_end", "requests", F.col("places").alias("buckets"))
 
 
 def hourly_request_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,15 +331,18 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str, accuracy: int
     )
 
 
-def heavy_hitter_keys_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Keys taking at least ``share`` of all reads.
+def heavy_hitter_keys_approx(spark: SparkSession, data_dir: str, share: float = 0.01, tracked: int = 8192) -> DataFrame:
+    """Keys taking at least ``share`` of all reads, with approximate counts from one pass.
 
-    Counts per key aggregate map-side before the shuffle (a hot key costs one row per
-    partition), and the total is a scalar subquery, so no row goes through the driver.
-    The counts are exact, which is within any error bound an estimate would allow.
+    A frequent-items sketch that tracks n items is off by at most 3.5 / n of the reads it
+    saw. Sketches are merged in groups of keys first, so no task receives those of all
+    others. Keys short of ``share`` by no more than that error may appear too.
     """
     reads = common.reads(spark, data_dir, keep=())
-    per_key = reads.groupBy("key").agg(F.count(F.lit(1)).alias("est_reads"))
-    # The total from the per-key counts: the same aggregate, so the scan is shared.
-    total = per_key.select(F.sum("est_reads")).scalar()
-    return per_key.filter(F.col("est_reads") >= total * F.lit(share))
+    parts = reads.groupBy(F.pmod(F.xxhash64("key"), F.lit(64)).alias("part")).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch")
+    )
+    whole = parts.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    top = whole.select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})")))
+    least = F.col("n") * F.lit(share - 3.5 / tracked)
+    return top.filter(F.col("count") >= least).select(F.col("item").alias("key"), F.col("count").alias("est_reads"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +11,6 @@ from bucketscope.sources import tables
 from bucketscope.sources.access_log import parsed_requests
 from bucketscope.sources.inventory_csv import read_inventory
 
-# Default reporting instant of the jobs (UTC). Every windowed or age-based job takes an
-# ``as_of`` argument; pass ``None`` to the operators to use the query's current time.
-REPORTING_INSTANT = dt.datetime(2027, 1, 1)
-
-
 def inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed listing rows (line 1 of every file skipped)."""
     return read_inventory(tables.inventory_lines(spark, data_dir))

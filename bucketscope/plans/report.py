@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketscope.functions.columns import DEFAULT_MAX_DEPTH
+from bucketscope.functions.columns import DEFAULT_MAX_DEPTH, utc_literal, window_start
 from bucketscope.functions.pricing import DEFAULT_PRICES, PRICED_CLASSES, PriceList
 from bucketscope.operators import costs, inventory as inv, prefixes as pfx, skew
 from bucketscope.operators.requests import read_requests as read_filter
@@ -106,9 +106,16 @@ def _read_prefix_stats(
     windows: Sequence[int],
     max_depth: int,
     keep_unread: bool,
+    recent_only: bool = False,
 ) -> DataFrame:
-    """Eagerly aggregated per-prefix statistics (see the module docstring)."""
-    key_stats = pfx.key_read_stats(common.reads(spark, data_dir, keep=()), as_of, windows)
+    """Eagerly aggregated per-prefix statistics (see the module docstring).
+
+    ``recent_only`` leaves out reads before the longest window, for jobs without read dates.
+    """
+    reads = common.reads(spark, data_dir, keep=())
+    if recent_only:
+        reads = reads.filter(F.col("log_ts") >= window_start(utc_literal(as_of), max(windows)))
+    key_stats = pfx.key_read_stats(reads, as_of, windows)
     objects = common.objects(spark, data_dir)
     if keep_unread:
         joined = pfx.objects_with_reads(objects, key_stats, windows)
@@ -118,7 +125,7 @@ def _read_prefix_stats(
 
 
 def prefix_access_range(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime | None = common.REPORTING_INSTANT, max_depth: int = DEFAULT_MAX_DEPTH
+    spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, max_depth: int = DEFAULT_MAX_DEPTH
 ) -> DataFrame:
     """First and last read under each prefix, for prefixes with reads of current objects."""
     stats = _read_prefix_stats(spark, data_dir, as_of, (), max_depth, keep_unread=False)
@@ -128,7 +135,7 @@ def prefix_access_range(
 def trailing_request_counts(
     spark: SparkSession,
     data_dir: str,
-    as_of: dt.datetime | None = common.REPORTING_INSTANT,
+    as_of: dt.datetime | None = None,
     windows: Sequence[int] = pfx.DEFAULT_WINDOWS,
     max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
@@ -139,7 +146,7 @@ def trailing_request_counts(
 def trailing_request_bytes(
     spark: SparkSession,
     data_dir: str,
-    as_of: dt.datetime | None = common.REPORTING_INSTANT,
+    as_of: dt.datetime | None = None,
     windows: Sequence[int] = pfx.DEFAULT_WINDOWS,
     max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
@@ -150,7 +157,7 @@ def trailing_request_bytes(
 def combine_prefix_stats(
     spark: SparkSession,
     data_dir: str,
-    as_of: dt.datetime | None = common.REPORTING_INSTANT,
+    as_of: dt.datetime | None = None,
     windows: Sequence[int] = pfx.DEFAULT_WINDOWS,
     max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
@@ -167,24 +174,24 @@ def storage_costs(spark: SparkSession, data_dir: str, prices: PriceList = DEFAUL
 def retrieval_costs(
     spark: SparkSession,
     data_dir: str,
-    as_of: dt.datetime | None = common.REPORTING_INSTANT,
+    as_of: dt.datetime | None = None,
     windows: Sequence[int] = pfx.DEFAULT_WINDOWS,
     prices: PriceList = DEFAULT_PRICES,
     max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
-    stats = _read_prefix_stats(spark, data_dir, as_of, windows, max_depth, keep_unread=True)
+    stats = _read_prefix_stats(spark, data_dir, as_of, windows, max_depth, keep_unread=True, recent_only=True)
     return stats.select("prefix", *costs.retrieval_cost_columns(windows, prices))
 
 
 def request_costs(
     spark: SparkSession,
     data_dir: str,
-    as_of: dt.datetime | None = common.REPORTING_INSTANT,
+    as_of: dt.datetime | None = None,
     windows: Sequence[int] = pfx.DEFAULT_WINDOWS,
     prices: PriceList = DEFAULT_PRICES,
     max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
-    stats = _read_prefix_stats(spark, data_dir, as_of, windows, max_depth, keep_unread=True)
+    stats = _read_prefix_stats(spark, data_dir, as_of, windows, max_depth, keep_unread=True, recent_only=True)
     return stats.select("prefix", *costs.request_cost_columns(windows, prices))
 
 
@@ -201,13 +208,13 @@ def storage_only_report(
 def storage_class_recommendation(
     spark: SparkSession,
     data_dir: str,
-    as_of: dt.datetime | None = common.REPORTING_INSTANT,
+    as_of: dt.datetime | None = None,
     window: int = 30,
     prices: PriceList = DEFAULT_PRICES,
     max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
     """The cheapest class per prefix given its reads in the window, and the saving."""
-    stats = _read_prefix_stats(spark, data_dir, as_of, (window,), max_depth, keep_unread=True)
+    stats = _read_prefix_stats(spark, data_dir, as_of, (window,), max_depth, keep_unread=True, recent_only=True)
     return costs.cheapest_class(stats.select("prefix", "prefix_level", "inv_total_bytes", f"op_count_{window}d", f"op_bytes_{window}d"), window, prices).select(
         "prefix", "prefix_level", "cost_standard", "best_class", "best_cost", "saving"
     )
@@ -216,7 +223,7 @@ def storage_class_recommendation(
 def prefix_cost_report(
     spark: SparkSession,
     data_dir: str,
-    as_of: dt.datetime | None = common.REPORTING_INSTANT,
+    as_of: dt.datetime | None = None,
     windows: Sequence[int] = pfx.DEFAULT_WINDOWS,
     prices: PriceList = DEFAULT_PRICES,
     max_depth: int = DEFAULT_MAX_DEPTH,

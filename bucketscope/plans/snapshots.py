@@ -204,7 +204,7 @@ def latest_snapshot_prefix_sizes(spark: SparkSession, data_dir: str, max_depth:
     )
 
 
-def storage_growth_forecast(spark: SparkSession, data_dir: str, as_of: dt.datetime = common.REPORTING_INSTANT, horizon_days: int = 90) -> DataFrame:
+def storage_growth_forecast(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, horizon_days: int = 90) -> DataFrame:
     """Least-squares line of each bucket's stored bytes over its snapshots, and its forecast."""
     manifests = tables.inventory_manifests(spark, data_dir)
     current = _snapshot_current(_snapshot_rows(spark, data_dir))

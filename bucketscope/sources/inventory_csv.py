@@ -73,26 +73,28 @@ def decode_field(raw: Column) -> Column:
     )
 
 
-def parse_inventory_lines(lines: DataFrame, keep_field_count: bool = False, header: bool = True) -> DataFrame:
+def parse_inventory_lines(
+    lines: DataFrame, keep_field_count: bool = False, header: bool = True, keep: tuple[str, ...] = ("file_name", "line_no")
+) -> DataFrame:
     """Parse ``inventory_lines`` rows into the listing columns.
 
     With ``header`` (the default), line 1 of every file is skipped, header or not, as
-    listing readers configured with a one-line header do. Output: file_name, line_no and
+    listing readers configured with a one-line header do. Output: the ``keep`` columns and
     the eight string columns (plus ``field_count`` when asked for, used to validate
     lines on ingest).
     """
     data = lines.filter(F.col("line_no") > 1) if header else lines
-    raw = evaluate_once(data, split_fields(F.col("line")), "_fields", ("file_name", "line_no"))
-    columns = [F.col("file_name"), F.col("line_no")]
+    raw = evaluate_once(data, split_fields(F.col("line")), "_fields", keep)
+    columns = [F.col(name) for name in keep]
     columns += [decode_field(F.get(F.col("_fields"), i)).alias(name) for i, name in enumerate(INVENTORY_FIELDS)]
     if keep_field_count:
         columns.append(F.size("_fields").alias("field_count"))
     return raw.select(*columns)
 
 
-def read_inventory(lines: DataFrame, header: bool = True) -> DataFrame:
+def read_inventory(lines: DataFrame, header: bool = True, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """The listing table: file_name, line_no and the eight string columns, one row per data line.
 
     ``header=False`` keeps line 1 of each file, for listings delivered without a header.
     """
-    return parse_inventory_lines(lines, header=header)
+    return parse_inventory_lines(lines, header=header, keep=keep)

@@ -10,6 +10,8 @@ import os
 
 HEADER = "Bucket,Key,VersionId,IsLatest,IsDeleteMarker,Size,LastModifiedDate,StorageClass"
 GIB = 2**30
+# The instant at which the windows of the test data end.
+AS_OF = dt.datetime(2027, 1, 1)
 
 
 def csv_line(*fields) -> str:

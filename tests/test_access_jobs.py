@@ -3,31 +3,30 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-from bucketscope.operators.sessions import sessionize
+from bucketscope.operators.sessions import sessions
 from bucketscope.plans import access, common
 
-from builders import log_line, write_tables
+from builders import AS_OF, log_line, write_tables
 
 
 def test_sessions_equal_brute_force_across_chunk_edges(spark):
     # Made-up request times; gaps straddle day boundaries and the 30-minute limit.
     base = dt.datetime(2026, 9, 1, 23, 0, 0)
     offsets = [0, 10, 29 * 60, 62 * 60, 62 * 60 + 1800, 62 * 60 + 3601, 3 * 86400, 3 * 86400 + 60]
-    rows = [("u1", "b1", base + dt.timedelta(seconds=s)) for s in offsets]
+    rows = [("u1", f"b{s % 3}", base + dt.timedelta(seconds=s)) for s in offsets]
     rows += [("u2", "b2", base + dt.timedelta(seconds=s * 7)) for s in range(0, 40000, 997)]
     df = spark.createDataFrame(rows, "requester string, bucket_name string, request_ts timestamp")
-    got = sessionize(df, "requester", "request_ts", 1800, chunk_seconds=3600).toPandas()
-    pdf = pd.DataFrame(rows, columns=["requester", "bucket_name", "request_ts"]).sort_values(["requester", "request_ts"])
+    got = sessions(df, "requester", "request_ts", "bucket_name", 1800).collect()
     want = []
-    for _, g in pdf.groupby("requester"):
-        start, prev = None, None
-        for ts in g.request_ts:
-            if prev is None or (ts - prev).total_seconds() > 1800:
-                start = ts
-            want.append(start)
-            prev = ts
-    got = got.sort_values(["requester", "request_ts"])
-    assert list(pd.to_datetime(got.session_start)) == list(pd.to_datetime(want))
+    for user in ("u1", "u2"):
+        previous = None
+        for _, place, ts in sorted((r for r in rows if r[0] == user), key=lambda r: r[2]):
+            if previous is None or (ts - previous).total_seconds() > 1800:
+                want.append([user, ts, ts, 0, set()])
+            want[-1][2] = previous = ts
+            want[-1][3] += 1
+            want[-1][4].add(place)
+    assert sorted(tuple(r) for r in got) == [(*w[:4], len(w[4])) for w in want]
 
 
 def test_requester_sessions_on_data(spark, sf001):
@@ -55,12 +54,15 @@ def test_daily_egress_and_anomalies_dense(spark, sf001):
     assert (anomalies.flagged == (anomalies.z.abs() >= 3).fillna(False)).all()
 
 
-def test_heavy_hitters_exact_and_distinct_readers_close(spark, sf001):
+def test_heavy_hitters_within_error_and_distinct_readers_close(spark, sf001):
     hh = access.heavy_hitter_keys_approx(spark, sf001).toPandas()
     reads = common.reads(spark, sf001, fields=("bucket_name", "remoteip"), keep=()).toPandas()
     counts = reads.key.value_counts()
-    expected = set(counts[counts >= 0.01 * len(reads)].index)
-    assert set(hh.key) == expected
+    n = len(reads)
+    # Counts are estimates: every key with 1% of the reads appears, none short of it by a tenth does.
+    assert set(counts[counts >= 0.01 * n].index) <= set(hh.key) <= set(counts[counts >= 0.009 * n].index)
+    assert hh.key.is_unique
+    assert (hh.est_reads - hh.key.map(counts)).abs().max() <= 0.001 * n
     readers = access.distinct_readers_approx(spark, sf001).toPandas()
     reads["request_date"] = reads.log_ts.dt.date
     exact = reads.dropna(subset=["log_ts"]).groupby(["bucket_name", "request_date"]).remoteip.nunique()
@@ -80,7 +82,7 @@ def test_topk_and_tiering_small(spark, workdir):
     folder = write_tables(spark, workdir, {"f": ["h"]}, logs)
     top = access.top_requesters(spark, folder).collect()
     assert [(r.requester, r.requests, r.bytes_sent) for r in top] == [("u1", 1, 100), ("u2", 1, 0)]
-    hot = access.hot_objects_topk(spark, folder).collect()
+    hot = access.hot_objects_topk(spark, folder, AS_OF).collect()
     assert [(r.rank, r.key, r.reads_30d) for r in hot] == [(1, "k1", 2), (2, "k2", 1)]
 
 

@@ -72,7 +72,7 @@ def test_storage_only_report_threshold_and_order(spark, golden):
 
 def test_eager_plan_equals_step_by_step(spark, sf001):
     """The single-pass report statistics equal the per-request composition of the operators."""
-    as_of = common.REPORTING_INSTANT
+    as_of = dt.datetime(2027, 1, 1)
     objects = common.objects(spark, sf001)
     reads = common.reads(spark, sf001)
     sized = attach_object_size(reads, objects)

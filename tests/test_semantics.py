@@ -53,7 +53,7 @@ def test_dash_key_is_a_read_but_matches_no_object_and_future_reads_count(spark,
     reads = report.read_requests(spark, folder)
     assert reads.count() == 3
     assert report.attach_object_size(spark, folder).count() == 2
-    counts = report.trailing_request_counts(spark, folder).filter(F.col("prefix") == "a").collect()[0]
+    counts = report.trailing_request_counts(spark, folder, dt.datetime(2027, 1, 1)).filter(F.col("prefix") == "a").collect()[0]
     assert [counts[f"op_count_{w}d"] for w in (1, 7, 14, 21, 30, 60, 90)] == [2] * 7
 
 
