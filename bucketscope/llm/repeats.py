@@ -1,9 +1,10 @@
 """Removing passages that an earlier document already holds.
 
 A window is ``WINDOW`` consecutive words. Words covered by a window that also occurs in a document with a
-smaller id are removed. Equal windows have the same lowest word hash, their minimiser, so consecutive windows
-that share one travel together, as one packed run of words, to the bucket of that minimiser. There, sorting
-brings all equal windows together.
+smaller id are removed. Equal windows have the same minimiser, the lowest hash of ``PHRASE`` words in a row, so
+consecutive windows that share one travel together, as one packed run of words, to the bucket of that minimiser.
+There, sorting brings all equal windows together. Single words would not do as minimisers: a frequent one with a
+low hash would bring a large part of all windows to its bucket.
 
 Windows repeated within one batch are settled before anything is sent: only those of the smallest document
 go on. A passage that a third of all documents share thus costs its bucket one run a batch.
@@ -18,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketscope.llm.tables import compressed_text, map_groups, read_documents
-from bucketscope.llm.words import constants, mix, slices, spread, words_of
+from bucketscope.llm.words import constants, grams, mix, slices, spread, words_of
 
 WINDOW = 50
+PHRASE = 5
 BUCKET_BYTES = 4 << 20
 BATCH_BYTES = 6 << 20
 WORD_BYTES = 5  # of a word's hash; windows are equal if all their words are
@@ -45,7 +47,8 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def minimisers(words: np.ndarray, size: int) -> np.ndarray:
-    return folded(words, size, lambda one, two, _: np.minimum(one[: len(two)], two[: len(one)]))
+    phrase = min(PHRASE, size)
+    return folded(grams(words, phrase), size - phrase + 1, lambda one, two, _: np.minimum(one[: len(two)], two[: len(one)]))
 
 
 def repeated(words: np.ndarray, starts: np.ndarray, docs: np.ndarray, size: int) -> np.ndarray:

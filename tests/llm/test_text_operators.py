@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from bucketscope.llm import fingerprints, mixing, packing, repeats, scoring, similar, token_files
 from bucketscope.llm.components import components
+from bucketscope.llm.words import mix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -91,6 +92,14 @@ def test_repeated_passages_are_removed(docs, no_docs, texts):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_no_frequent_word_fills_a_bucket():
+    """Every other word is one of ten; whichever has the lowest hash, few windows share a minimiser."""
+    rng = np.random.default_rng(1)
+    words = np.where(rng.random(50_000) < 0.5, mix(rng.integers(0, 10, 50_000)), mix(rng.integers(10, 10_000, 50_000)))
+    counts = np.unique(repeats.minimisers(words, 50), return_counts=True)[1]
+    assert counts.sum() == len(words) - 49 and counts.max() < 0.01 * len(words)
+
+
 def test_fingerprints_tell_edited_texts_from_others(docs, no_docs, texts):
     found = {row.doc_id: row for row in fingerprints.fingerprints(docs, parts=4).collect()}
     plain = [text or "" for text in texts]
