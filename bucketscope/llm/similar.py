@@ -143,7 +143,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
 
     ``links`` counts the other documents that are similar to it, and ``class_id`` is the smallest ``doc_id``
     that it is connected to by such links, itself if none. Null texts and texts without words are similar
-    to nothing. ``docs`` needs ``doc_id``, one row each, and ``text``; other columns are ignored.
+    to nothing. ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Rows may be repeated, as in a
+    corpus loaded twice, and then count once, but a ``doc_id`` must not stand for several texts.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
@@ -163,8 +164,9 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
                 )
 
     sketches = written(docs.mapInArrow(sketch, "doc_id long, copy binary, values binary"), "sketches")
-    copies = written(sketches.groupBy("copy").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "copies")
-    texts = written(sketches.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "values"), "texts")
+    each = [F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("copies"), F.any_value("values").alias("values")]
+    copies = written(sketches.groupBy("copy").agg(*each), "copies")
+    texts = copies.select(F.col("first").alias("doc_id"), "values")
 
     def bands(batches):
         for batch in batches:
@@ -195,7 +197,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
     members = written(clusters.join(sizes, "component").withColumnRenamed("node", "doc_id"), "members")
     weights = copies.select(F.col("first").alias("doc_id"), "copies")
-    units = block_pairs(members.join(weights, "doc_id").join(docs, "doc_id"))
+    units = block_pairs(members.join(weights, "doc_id").join(docs, "doc_id").dropDuplicates(["doc_id"]))
 
     def verify(unit):
         ids, copies = unit["doc_id"].to_numpy(), unit["copies"].to_numpy()
@@ -216,21 +218,21 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     links = written(map_groups(units, ["component", "one", "two"], verify, "a long, b long, links long"), "similar")
     classes = components(links.where("a != b")).toDF("first", "class_id")
     counts = links.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("others"))
-    firsts = written(copies.join(classes, "first", "left").join(counts, "first", "left"), "classes")
-    found = sketches.select("doc_id", "copy").join(firsts, "copy")
+    firsts = written(copies.drop("values").join(classes, "first", "left").join(counts, "first", "left"), "classes")
+    found = sketches.select("doc_id", "copy").distinct().join(firsts, "copy")
     found = found.select(
         "doc_id",
         F.coalesce("class_id", "first").alias("class_id"),
         (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links"),
     )
-    blank = docs.select("doc_id").join(found.select("doc_id"), "doc_id", "left_anti")
+    blank = docs.select("doc_id").distinct().join(found.select("doc_id"), "doc_id", "left_anti")
     return found.union(blank.select("doc_id", "doc_id", F.lit(0).cast("long")))
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents, with all their columns, without those similar to one with a smaller ``doc_id``."""
+    """The documents, with all their columns, without repeated rows and those similar to one with a smaller ``doc_id``."""
     extra = similar_documents(docs, threshold).where("doc_id != class_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(extra, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

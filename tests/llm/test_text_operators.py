@@ -154,6 +154,17 @@ def test_similar_documents_of_one_large_group(spark):
     assert {(row.class_id, row.links) for row in found} == {(0, 699)} and len(found) == 700
 
 
+def test_similar_documents_of_a_corpus_loaded_twice(spark):
+    rows = []
+    for number in range(0, 40, 2):
+        text = " ".join(f"w{number}x{place}" for place in range(80))
+        rows += [(number, text), (number + 1, text + " end")]
+    twice = spark.createDataFrame([*rows, *rows, (50, None), (50, None)], "doc_id long, text string")
+    found = sorted(map(tuple, similar.similar_documents(twice).collect()))
+    assert found == [*((number, number // 2 * 2, 1) for number in range(40)), (50, 50, 0)]
+    assert sorted(row.doc_id for row in similar.keep_one_of_each(twice).collect()) == [*range(0, 40, 2), 50]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(n, n + 1) for n in range(100, 160)] + [(1, n) for n in range(2, 50)] + [(70, 60)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
