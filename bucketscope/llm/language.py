@@ -4,7 +4,8 @@ One model per language is learned from labelled documents. Texts are reduced to
 blank for everything between them; a model gives each symbol a probability after the three before it. All
 models share sorted arrays of packed character sequences, so one binary search serves every language. A
 document goes to the language with the lowest cross-entropy per symbol, and is rejected if that is more than
-``TOLERANCE`` times what held-back labelled documents of the language reach.
+``TOLERANCE`` times what a share of ``TYPICAL`` of the language's held-back labelled documents stay below. The
+others may be odd or wrongly labelled, and have no say in it.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ DISCOUNT = 0.75
 UNDETERMINED = "und"
 SAMPLE_CHARS = 2_000_000
 SHORT = 20
-TOLERANCE = 2.0
+TYPICAL = 0.9
+TOLERANCE = 1.3
+WAVER = 3.0  # cross-entropies of short texts lie higher by up to this, divided by the root of their letters
 _BITS = np.uint64(16)
 _letters: list[np.ndarray] = []
 
@@ -53,6 +56,11 @@ def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return packed, kept
 
 
+def settled(entropies: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Cross-entropies less what the shortness of their texts may add."""
+    return entropies - WAVER / np.sqrt(np.maximum(letters, 1))
+
+
 @dataclass
 class LanguageModels:
     """Probabilities of packed symbol sequences in every language, by order, in sorted arrays."""
@@ -132,7 +140,7 @@ class LanguageModels:
             "lang_pred": np.where(known, np.array(self.languages, dtype=object)[best], UNDETERMINED),
             "score": np.where(known, 1 / odds, 0.0),
             "cross_entropy": np.where(known, lowest, np.nan),
-            "accepted": known & ((letters < SHORT) | (lowest <= self.limits[best])),
+            "accepted": known & ((letters < SHORT) | (settled(lowest, letters) <= self.limits[best])),
         }
 
 
@@ -175,14 +183,15 @@ def train(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageMode
     def measure(batches):
         for batch in (part for whole in batches for part in slices(whole)):
             entropies, letters = models.entropies(batch.column("text"))
-            own = entropies[np.arange(len(letters)), batch.column("owner").to_numpy()]
+            own = settled(entropies[np.arange(len(letters)), batch.column("owner").to_numpy()], letters)
             long = letters >= SHORT
             yield pa.RecordBatch.from_pydict({"owner": batch.column("owner").to_numpy()[long], "entropy": own[long]})
 
-    reached = sample.where("held").mapInArrow(measure, "owner int, entropy double").groupBy("owner").agg(F.max("entropy"))
+    reached = sample.where("held").mapInArrow(measure, "owner int, entropy double").toArrow()
+    owner, entropy = (reached[name].to_numpy() for name in ("owner", "entropy"))
     models.limits = np.full(len(languages), np.inf)
-    for number, highest in reached.collect():
-        models.limits[number] = TOLERANCE * highest
+    for number in np.unique(owner):
+        models.limits[number] = TOLERANCE * np.quantile(entropy[owner == number], TYPICAL, method="lower")
     return models
 
 

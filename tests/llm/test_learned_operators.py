@@ -37,6 +37,17 @@ def test_language_of_held_out_texts(spark, docs, no_docs):
     assert kept.schema == docs.schema and kept.count() == docs.count() - 3
 
 
+def test_a_wrong_label_does_not_open_a_language_to_others(spark):
+    """Texts in a language without a model are rejected, though some texts in another script are labelled as "aa"."""
+    rows = [(n, speech(n, SOUNDS[name]), name) for n, name in enumerate(["aa", "cc"] * 150)]
+    wrong = [(1000 + n, chr(0x416 + n) * 30, "aa") for n in range(8)]  # made up, each of a letter of its own
+    models = language.train(spark.createDataFrame(rows + wrong, "doc_id long, text string, lang string"))
+    near = [speech(n, ["the", "ing", "sch", "ung", "ei"]) for n in range(500, 540)]
+    assert not models.predict(pa.array(near))["accepted"].any()
+    clean = [speech(n, SOUNDS[name]) for n, name in enumerate(["aa", "cc"] * 50, 600)]
+    assert models.predict(pa.array(clean))["accepted"].all()
+
+
 def test_symbol_chances_add_up_to_one():
     packed, _ = language.sequences(pa.array([speech(1, SOUNDS["aa"], 400)]))
     codes, counts = np.unique(packed, return_counts=True)
