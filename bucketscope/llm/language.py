@@ -25,6 +25,8 @@ ORDER = 4
 DISCOUNT = 0.75
 UNDETERMINED = "und"
 SAMPLE_CHARS = 2_000_000
+PASSAGES = 400  # at least, that a full sample is made of
+FEW = 100
 SHORT = 20
 TYPICAL = 0.9
 TOLERANCE = 1.3
@@ -147,21 +149,38 @@ class LanguageModels:
 def train(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageModels | None:
     """Learn from documents with ``text`` and ``lang``; rows where either is null teach nothing.
 
-    Each language contributes a random sample of whole documents with about ``sample_chars`` characters,
-    which bounds the models. A fifth of the sample is held back to set the rejection limits. Returns None
-    if no labelled text has a letter.
+    Each language contributes about ``sample_chars`` characters, or all it has if that is less, which bounds the
+    models. They come from ``PASSAGES`` documents or more, drawn at random, or from all if there are fewer: long
+    texts give a passage only, so that none takes the place of the others. A fifth of the sample is held back to
+    set the rejection limits: whole documents, or the end of each where a language has fewer than ``FEW``. Returns
+    None if no labelled text has a letter.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).orderBy("lang").collect()
+    length, passage = F.length("text"), max(sample_chars // PASSAGES, 1)
+    totals = [F.count_if(length > 0).alias("docs"), F.sum(F.least(length, F.lit(passage))).alias("chars")]
+    sizes = labelled.groupBy("lang").agg(*totals).orderBy("lang").collect()
     languages = [row.lang for row in sizes]
     if not languages:
         return None
-    place = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 20)) / (1 << 20)
-    shares = F.create_map(*[F.lit(x) for row in sizes for x in (row.lang, sample_chars / max(row.chars, 1))])
-    numbers = F.create_map(*[F.lit(x) for number, name in enumerate(languages) for x in (name, number)])
-    sample = labelled.where(place < shares[F.col("lang")]).select(
-        "text", numbers[F.col("lang")].alias("owner"), (F.pmod(F.xxhash64("doc_id", F.lit("held back")), F.lit(5)) == 0).alias("held")
+
+    def by_language(values):
+        return F.create_map(*[F.lit(x) for name, value in zip(languages, values) for x in (name, value)])[F.col("lang")]
+
+    def draw(name, count):
+        return F.pmod(F.xxhash64("doc_id", F.lit(name)), count)
+
+    share = by_language([sample_chars / max(row.chars, 1) for row in sizes])
+    most = by_language([max(passage, sample_chars // max(row.docs, 1)) for row in sizes])
+    few = by_language([row.docs < FEW for row in sizes])
+    sample = labelled.where(draw("language sample", F.lit(1 << 20)) / (1 << 20) < share).select(
+        F.substr("text", (draw("passage", F.greatest(length - most, F.lit(0)) + 1) + 1).cast("int"), most.cast("int")).alias("text"),
+        by_language(range(len(languages))).alias("owner"),
+        few.alias("few"),
+        (draw("held back", F.lit(5)) == 0).alias("held"),
     )
+    taught = F.when(F.col("few"), F.ceil(F.length("text") * 0.8)).when(F.col("held"), 0).otherwise(F.length("text")).cast("int")
+    learned = sample.select("owner", F.substr("text", F.lit(1), taught).alias("text")).where("text != ''")
+    held = sample.select("owner", F.substr("text", taught + 1).alias("text")).where("text != ''")
 
     def count(batches):
         for batch in (part for whole in batches for part in slices(whole)):
@@ -173,7 +192,7 @@ def train(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageMode
                     {"owner": np.full(len(codes), number, dtype=np.int32), "code": codes.view(np.int64), "n": counts}
                 )
 
-    grams = sample.where("not held").mapInArrow(count, "owner int, code long, n long")
+    grams = learned.mapInArrow(count, "owner int, code long, n long")
     table = grams.groupBy("owner", "code").agg(F.sum("n").alias("n")).toArrow()
     if not table.num_rows:
         return None
@@ -183,11 +202,11 @@ def train(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageMode
     def measure(batches):
         for batch in (part for whole in batches for part in slices(whole)):
             entropies, letters = models.entropies(batch.column("text"))
-            own = settled(entropies[np.arange(len(letters)), batch.column("owner").to_numpy()], letters)
+            own = entropies[np.arange(len(letters)), batch.column("owner").to_numpy()]
             long = letters >= SHORT
             yield pa.RecordBatch.from_pydict({"owner": batch.column("owner").to_numpy()[long], "entropy": own[long]})
 
-    reached = sample.where("held").mapInArrow(measure, "owner int, entropy double").toArrow()
+    reached = held.mapInArrow(measure, "owner int, entropy double").toArrow()
     owner, entropy = (reached[name].to_numpy() for name in ("owner", "entropy"))
     models.limits = np.full(len(languages), np.inf)
     for number in np.unique(owner):

@@ -48,6 +48,18 @@ def test_a_wrong_label_does_not_open_a_language_to_others(spark):
     assert models.predict(pa.array(clean))["accepted"].all()
 
 
+def test_every_labelled_language_is_learned_from_many_texts(spark):
+    """Few long texts, or one among many short ones, neither miss the sample nor fill it."""
+    rows = [(n, speech(n, SOUNDS["aa"], 4000), "aa") for n in range(3)]
+    rows += [(n, speech(n, SOUNDS["bb"], 12), "bb") for n in range(10, 410)]
+    rows += [(500, "жук " * 200_000, "bb")]  # made up: one text that outweighs all others of its language
+    models = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_chars=10_000)
+    assert np.isfinite(models.limits).all()
+    for name in ("aa", "bb"):
+        found = models.predict(pa.array([speech(n, SOUNDS[name]) for n in range(600, 640)]))
+        assert set(found["lang_pred"]) == {name} and found["accepted"].all()
+
+
 def test_symbol_chances_add_up_to_one():
     packed, _ = language.sequences(pa.array([speech(1, SOUNDS["aa"], 400)]))
     codes, counts = np.unique(packed, return_counts=True)
