@@ -152,10 +152,16 @@ class Cells:
 
 
 def usable(vectors: DataFrame, length: int) -> DataFrame:
-    """Vectors of the given length, in double precision, that are finite and not zero."""
+    """Vectors of the given length, in double precision, that are finite and not zero; one for each ``vec_id``."""
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where((F.size("vector") == length) & finite & F.exists("vector", lambda x: x != 0))
+    vectors = vectors.where((F.size("vector") == length) & finite & F.exists("vector", lambda x: x != 0))
+    return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector")).where("vec_id is not null")
+
+
+def query_groups(wanted: DataFrame) -> DataFrame:
+    """In how many ``groups`` the queries that reach each cell are dealt; the cell is copied once for each."""
+    return wanted.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_ROWS / 16).cast("int").alias("groups"))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS, certainty: float = CERTAINTY) -> DataFrame:
@@ -163,7 +169,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; ties go to the smaller id. Vectors that are null, zero, not finite or not as long as most
-    are left out of both tables. A neighbour is missed with a chance of at most ``1 - certainty``.
+    are left out of both tables. Of rows with one ``vec_id``, the vector that sorts first counts, so a table loaded
+    twice gives the same result. Other columns are ignored. A neighbour is missed with a chance of at most ``1 - certainty``.
     """
     spark = vectors.sparkSession
     lengths = vectors.where("size(embedding) > 0").groupBy(F.size("embedding").alias("length")).count()
@@ -205,11 +212,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
     placed = "id long, vector binary, point binary, cell long"
     table = written(vectors.mapInArrow(place(True), placed), "vectors")
     asked = written(queries.mapInArrow(place(False), placed), "queries")
-    groups = F.ceil(F.lit(asked.count()) / QUERY_ROWS / 16).cast("int")  # queries that share a task
     parts = table.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).cast("int").alias("parts"))
     parts = written(parts, "cells")
-    dealt = table.join(parts, "cell").withColumn("part", F.pmod(F.hash("id"), F.col("parts"))).drop("parts")
-    dealt = dealt.withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1))).withColumn("bound", F.lit(None).cast("double"))
 
     def search(unit):
         bound = unit["bound"].to_numpy()
@@ -228,8 +232,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
         return pa.concat_tables(found)
 
     def searched(wanted: DataFrame) -> DataFrame:
-        wanted = wanted.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        wanted = wanted.withColumn("group", F.pmod(F.hash("id"), groups)).select(dealt.columns)
+        shares = parts.join(query_groups(wanted), "cell")
+        dealt = table.join(shares, "cell").withColumn("part", F.pmod(F.hash("id"), F.col("parts")))
+        dealt = dealt.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).withColumn("bound", F.lit(None).cast("double"))
+        wanted = wanted.join(shares, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        wanted = wanted.withColumn("group", F.pmod(F.hash("id"), F.col("groups"))).select(dealt.columns)
         found = map_groups(dealt.union(wanted), ["cell", "part", "group"], search, "query_id long, vec_id long, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= count)

@@ -115,6 +115,21 @@ def test_neighbours_against_all_products(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_neighbours_of_a_table_loaded_twice(spark):
+    rng = np.random.default_rng(4)
+    rows = [(number, rng.standard_normal(6).tolist()) for number in range(150)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    twice = once.union(once)
+    found = [sorted(map(tuple, neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), count=10).collect())) for table in (once, twice)]
+    assert found[0] == found[1] and len(found[0]) == 80
+
+
+def test_cells_are_copied_for_their_own_queries_only(spark):
+    """A cell that few queries reach is sent once, however many queries there are."""
+    wanted = spark.range(neighbours.QUERY_ROWS * 40).selectExpr("id", "if(id < 5, 1, 2) as cell")
+    assert dict(map(tuple, neighbours.query_groups(wanted).collect())) == {1: 1, 2: 3}
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, no_docs):
     columns = docs.select("doc_id", "text", "lang", "source")
     for table in (columns, no_docs.select(columns.columns)):
