@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from bucketscope.plans import access, ingest, models, report, snapshots, storage, usage
+from bucketscope.plans import access, ingest, models, patterns, report, snapshots, storage, usage
 
-_MODULES = (report, access, storage, snapshots, ingest, models, usage)
+_MODULES = (report, access, storage, snapshots, ingest, models, usage, patterns)
 
 
 def batch_jobs() -> dict:
