@@ -287,13 +287,16 @@ def bucket_daily_egress(spark: SparkSession, data_dir: str) -> DataFrame:
     return dense.withColumn("avg_7d", F.sum("bytes_sent").over(week) / F.lit(7.0))
 
 
+def daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per bucket and day from its first to its last date, days without any included."""
+    reqs = common.unique_requests(spark, data_dir, ("bucket_name",)).filter(F.col("request_ts").isNotNull())
+    per_day = reqs.groupBy("bucket_name", F.to_date("request_ts").alias("request_date")).agg(F.count(F.lit(1)).alias("requests"))
+    return _dense_daily(per_day, "requests")
+
+
 def access_anomaly_days(spark: SparkSession, data_dir: str, history: int = 28, threshold: float = 3.0) -> DataFrame:
     """Days whose request count departs by ``threshold`` standard deviations from the previous days."""
-    reqs = common.unique_requests(spark, data_dir, ("bucket_name",)).filter(F.col("request_ts").isNotNull())
-    per_day = reqs.groupBy("bucket_name", F.to_date("request_ts").alias("request_date")).agg(
-        F.count(F.lit(1)).alias("requests")
-    )
-    dense = _dense_daily(per_day, "requests")
+    dense = daily_requests(spark, data_dir)
     prior = Window.partitionBy("bucket_name").orderBy("request_date").rowsBetween(-history, -1)
     stats = dense.select(
         "bucket_name",

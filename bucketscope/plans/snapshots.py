@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bucketscope.functions.columns import DEFAULT_MAX_DEPTH, iso_instant, numeric_long, top_prefix, utc_literal
 from bucketscope.operators import inventory as inv
 from bucketscope.operators import prefixes as pfx
+from bucketscope.operators.moves import match_moves
 from bucketscope.plans import common
 from bucketscope.sources import manifests as mf
 from bucketscope.sources import tables
@@ -87,6 +88,11 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ).filter(F.col("change").isNotNull())
 
 
+def moved_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removed and added keys that are one object moved or renamed between two snapshots, so that moves don't pass for churn."""
+    return match_moves(snapshot_changes(spark, data_dir))
+
+
 def snapshot_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bucket and snapshot: objects, bytes, non-current versions, markers, growth.
 
