@@ -97,9 +97,8 @@ def top_requesters(spark: SparkSession, data_dir: str, top: int = 5) -> DataFram
 
 def hot_objects_topk(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, days: int = 30, top: int = 100) -> DataFrame:
     """The most-read keys over the trailing window (every delivered line counts)."""
-    reads = common.reads(spark, data_dir, keep=()).filter(F.col("key") != "-")
     # The window has no end, so a key read in it also has its last read there.
-    recent = reads.filter(F.col("log_ts") >= window_start(utc_literal(as_of), days))
+    recent = common.reads(spark, data_dir, keep=(), since=window_start(utc_literal(as_of), days)).filter(F.col("key") != "-")
     per_key = recent.groupBy("key").agg(F.count(F.lit(1)).alias("reads_30d"), F.max("log_ts").alias("last_read"))
     best = per_key.orderBy(F.desc("reads_30d"), F.asc("key")).limit(top)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("reads_30d"), F.asc("key"))))

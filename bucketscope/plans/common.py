@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketscope.operators.inventory import bucket_objects, objects_from_listing
@@ -26,9 +26,23 @@ def objects_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_objects(inventory(spark, data_dir))
 
 
-def requests(spark: SparkSession, data_dir: str, fields: tuple[str, ...], keep: tuple[str, ...] = ("log_file", "line_no")) -> DataFrame:
-    """Log lines that fit the grammar, with the named fields and ``request_ts`` (UTC)."""
-    return parsed_requests(tables.access_lines(spark, data_dir), fields, keep)
+def requests(
+    spark: SparkSession, data_dir: str, fields: tuple[str, ...], keep: tuple[str, ...] = ("log_file", "line_no"), since: Column | None = None
+) -> DataFrame:
+    """Log lines that fit the grammar, with the named fields and ``request_ts`` (UTC), from ``since`` on if given."""
+    lines = tables.access_lines(spark, data_dir)
+    if since is None:
+        return parsed_requests(lines, fields, keep)
+    return parsed_requests(lines.filter(delivered_since(since)), fields, keep).filter(F.col("request_ts") >= since)
+
+
+def delivered_since(since: Column) -> Column:
+    """Log files that can hold requests from ``since`` on, by the delivery time in their names; others need no parsing.
+
+    The day before is included, as request times are local clock times. Files named otherwise are kept.
+    """
+    name = F.substring_index("log_file", "/", -1)
+    return ~name.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}-") | (name >= F.date_format(since - F.make_dt_interval(F.lit(1)), "yyyy-MM-dd"))
 
 
 def unique_requests(spark: SparkSession, data_dir: str, fields: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
@@ -47,10 +61,12 @@ def unique_requests(spark: SparkSession, data_dir: str, fields: tuple[str, ...],
     return parsed.distinct()
 
 
-def reads(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = (), keep: tuple[str, ...] = ("log_file", "line_no")) -> DataFrame:
-    """Read requests (every line, copies included) with ``log_ts``, operation and key."""
+def reads(
+    spark: SparkSession, data_dir: str, fields: tuple[str, ...] = (), keep: tuple[str, ...] = ("log_file", "line_no"), since: Column | None = None
+) -> DataFrame:
+    """Read requests (every line, copies included) with ``log_ts``, operation and key, from ``since`` on if given."""
     wanted = tuple(dict.fromkeys(("operation", "key") + tuple(fields)))
-    parsed = requests(spark, data_dir, wanted, keep).withColumnRenamed("request_ts", "log_ts")
+    parsed = requests(spark, data_dir, wanted, keep, since).withColumnRenamed("request_ts", "log_ts")
     return read_requests(parsed)
 
 

@@ -112,9 +112,8 @@ def _read_prefix_stats(
 
     ``recent_only`` leaves out reads before the longest window, for jobs without read dates.
     """
-    reads = common.reads(spark, data_dir, keep=())
-    if recent_only:
-        reads = reads.filter(F.col("log_ts") >= window_start(utc_literal(as_of), max(windows)))
+    since = window_start(utc_literal(as_of), max(windows)) if recent_only else None
+    reads = common.reads(spark, data_dir, keep=(), since=since)
     key_stats = pfx.key_read_stats(reads, as_of, windows)
     objects = common.objects(spark, data_dir)
     if keep_unread:

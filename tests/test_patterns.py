@@ -7,12 +7,16 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from bucketscope.operators import daily_readers
 from bucketscope.operators.moves import match_moves
+from bucketscope.operators.pairs import frequent_pairs
 from bucketscope.operators.segments import level_runs
 from bucketscope.plans import common, patterns
 
+from builders import log_line, write_tables
+
 
 def test_moves_are_paired_one_to_one(spark):
     rng = random.Random(3)
@@ -112,3 +116,27 @@ def test_returning_readers(spark, sf001, workdir):
     # The same reads added again change nothing.
     daily_readers.add_readers(common.reads(spark, sf001, ("bucket_name", "remoteip"), keep=()), workdir)
     assert sorted(map(tuple, daily_readers.weekly_readers(spark, workdir).collect())) == first
+
+
+def test_frequent_pairs(spark):
+    """Many items share most baskets, and a few baskets hold every item."""
+    rng = random.Random(5)
+    items = [f"i{number}" for number in range(40)]
+    baskets = {number: {"i0", *rng.sample(items, rng.randint(1, 6))} for number in range(150)} | {number: set(items) for number in range(900, 904)}
+    together, alone = Counter(), Counter()
+    for inside in baskets.values():
+        alone.update(inside)
+        together.update(itertools.combinations(sorted(inside), 2))
+    rows = [(basket, item) for basket, inside in baskets.items() for item in inside]
+    found = frequent_pairs(spark.createDataFrame(rows, "basket long, item string"), 5).collect()
+    want = {(one, two, count, alone[one], alone[two]) for (one, two), count in together.items() if count >= 5}
+    assert len(found) == len(want) and set(map(tuple, found)) == want
+
+
+def test_windows_skip_files_delivered_before_them(spark, workdir):
+    """The second file is named as delivered in time, the last as no log file; only the first needs no parsing."""
+    line = log_line("20/Dec/2026:00:00:00 +0000", "REST.GET.OBJECT", "a")
+    names = ["logs/b/2026-12-18-23-59-59-0123456789ABCDEF", "logs/b/2026-12-19-00-00-00-0123456789ABCDEF", "logs/b/one"]
+    write_tables(spark, workdir, {"f": ["header"]}, {name: [line] for name in names})
+    kept = common.reads(spark, workdir, since=F.lit(dt.datetime(2026, 12, 20))).select("log_file").collect()
+    assert sorted(row.log_file for row in kept) == names[1:]
