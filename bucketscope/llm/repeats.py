@@ -3,8 +3,8 @@
 A window is ``WINDOW`` consecutive words. Words covered by a window that also occurs in a document with a
 smaller id are removed. Equal windows have the same minimiser, the lowest hash of ``PHRASE`` words in a row, so
 consecutive windows that share one travel together, as one packed run of words, to the bucket of that minimiser.
-There, sorting brings all equal windows together. Single words would not do as minimisers: a frequent one with a
-low hash would bring a large part of all windows to its bucket.
+There, sorting brings all equal windows together. A single frequent word would bring a large part of all windows to
+its bucket, so minimisers are phrases, and common ones rank behind all others.
 
 Windows repeated within one batch are settled before anything is sent: only those of the smallest document
 go on. A passage that a third of all documents share thus costs its bucket one run a batch.
@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bucketscope.llm.phrases import common_phrases, ranks
 from bucketscope.llm.tables import compressed_text, map_groups, read_documents
 from bucketscope.llm.words import constants, grams, mix, slices, spread, words_of
 
@@ -46,9 +47,12 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return folded(words, size, lambda one, two, place: mix(one[: len(two)] * factors[place] + two[: len(one)]))
 
 
-def minimisers(words: np.ndarray, size: int) -> np.ndarray:
-    phrase = min(PHRASE, size)
-    return folded(grams(words, phrase), size - phrase + 1, lambda one, two, _: np.minimum(one[: len(two)], two[: len(one)]))
+def phrase_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    return grams(words, min(PHRASE, size)) >> np.uint64(1)
+
+
+def minimisers(words: np.ndarray, size: int, common: np.ndarray) -> np.ndarray:
+    return folded(ranks(phrase_hashes(words, size), common), size - min(PHRASE, size) + 1, lambda one, two, _: np.minimum(one[: len(two)], two[: len(one)]))
 
 
 def repeated(words: np.ndarray, starts: np.ndarray, docs: np.ndarray, size: int) -> np.ndarray:
@@ -83,10 +87,16 @@ def covered_spans(docs: np.ndarray, places: np.ndarray, size: int) -> dict[str,
     return {"doc_id": docs[first], "start": places[first], "end": places[last] + size}
 
 
-def repeated_spans(docs: DataFrame, size: int = WINDOW) -> DataFrame:
+def repeated_spans(docs: DataFrame, size: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The word ranges (``doc_id``, ``start``, ``end``) that windows of smaller documents cover; they may overlap."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = np.uint64(total // BUCKET_BYTES + 1)
+    buckets = np.uint64(total // bucket_bytes + 1)
+
+    def phrases(texts):
+        for part in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
+            yield phrase_hashes(words_of(part.column("text")).hashes, size)
+
+    common = common_phrases(docs, total, phrases, 3 * size // 2 * WORD_BYTES, bucket_bytes)
 
     def deal(batches):
         for batch in (part for whole in batches for part in slices(whole, size=BATCH_BYTES)):
@@ -103,7 +113,7 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             none = pa.nulls(len(found["start"]), pa.binary())
             yield pa.RecordBatch.from_pydict({"bucket": -1 - found["doc_id"] % 65536, "words": none, "runs": none} | found)
             owner, starts, places = owner[~settled], starts[~settled], places[~settled]
-            lowest = minimisers(hashes, size)[starts]
+            lowest = minimisers(hashes, size, common)[starts]
             breaks = np.append(True, (lowest[1:] != lowest[:-1]) | (starts[1:] != starts[:-1] + 1) | (owner[1:] != owner[:-1]))
             first = np.flatnonzero(breaks)
             lengths = np.diff(np.append(first, len(starts)))
@@ -140,14 +150,15 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     return map_groups(dealt, ["bucket"], compare, "doc_id long, start long, end long")
 
 
-def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """One row per document: ``doc_id``, ``text`` of the words left, ``n_words`` and ``n_removed``.
 
     Words are runs of characters other than ASCII white space, and are joined by one blank. Windows are
-    judged on the input, not on what is left. A null text has no words. ``doc_id`` must be unique.
+    judged on the input, not on what is left. A null text has no words. Repeated rows of a document count once and
+    get the same result each; rows with one ``doc_id`` must have one text. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    spans = repeated_spans(docs, size).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    spans = repeated_spans(docs, size, bucket_bytes).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches):
         for batch in (whole.slice(start, 1000) for whole in batches for start in range(0, whole.num_rows, 1000)):

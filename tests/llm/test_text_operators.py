@@ -16,6 +16,8 @@ from bucketscope.llm import fingerprints, mixing, packing, repeats, scoring, sim
 from bucketscope.llm.components import components
 from bucketscope.llm.words import mix
 
+from invented_text import prose
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -96,10 +98,28 @@ def test_no_frequent_word_fills_a_bucket():
     """Every other word is one of ten; whichever has the lowest hash, few windows share a minimiser."""
     rng = np.random.default_rng(1)
     words = np.where(rng.random(50_000) < 0.5, mix(rng.integers(0, 10, 50_000)), mix(rng.integers(10, 10_000, 50_000)))
-    counts = np.unique(repeats.minimisers(words, 50), return_counts=True)[1]
+    counts = np.unique(repeats.minimisers(words, 50, np.zeros(0, dtype=np.uint64)), return_counts=True)[1]
     assert counts.sum() == len(words) - 49 and counts.max() < 0.01 * len(words)
 
 
+def test_no_common_phrase_fills_a_bucket():
+    """A phrase that stands in every text decides for no window that holds another one."""
+    rng = np.random.default_rng(2)
+    words = mix(rng.integers(0, 1 << 40, 50_000))
+    words[np.arange(0, 50_000, 40)[:, None] + np.arange(5)] = mix(np.arange(5))
+    common = repeats.phrase_hashes(mix(np.arange(5)), 50)
+    counts = np.unique(repeats.minimisers(words, 50, common), return_counts=True)[1]
+    assert counts.max() < 100
+
+
+def test_repeats_of_a_table_loaded_twice_with_a_common_phrase(spark, texts):
+    phrase = " one phrase that stands everywhere "
+    rows = [(number, f"{prose(number, 60)}{phrase}{text}{phrase}{prose(-1 - number, 60)}") for number, text in enumerate(texts)]
+    once = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [sorted(map(tuple, repeats.remove_repeats(docs, bucket_bytes=size).collect())) for docs, size in ((once, 1 << 20), (once.union(once), 500))]
+    assert found[1] == sorted(found[0] * 2) and sum(row[3] for row in found[0]) > 600
+
+
 def test_fingerprints_tell_edited_texts_from_others(docs, no_docs, texts):
     found = {row.doc_id: row for row in fingerprints.fingerprints(docs, parts=4).collect()}
     plain = [text or "" for text in texts]
