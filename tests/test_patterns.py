@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from bucketscope.operators import daily_readers
+from bucketscope.operators.communities import shared_use
 from bucketscope.operators.moves import match_moves
 from bucketscope.operators.pairs import frequent_pairs
 from bucketscope.operators.segments import level_runs
@@ -140,3 +141,22 @@ def test_windows_skip_files_delivered_before_them(spark, workdir):
     write_tables(spark, workdir, {"f": ["header"]}, {name: [line] for name in names})
     kept = common.reads(spark, workdir, since=F.lit(dt.datetime(2026, 12, 20))).select("log_file").collect()
     assert sorted(row.log_file for row in kept) == names[1:]
+
+
+def test_reader_communities_survive_a_reader_of_everything(spark, workdir):
+    """Three made-up teams with folders of their own, one folder that all read, and a crawler with most of all reads."""
+    rng = random.Random(8)
+    uses = {(f"{team}{person}", f"{team}/{folder}"): rng.randint(5, 50) for team in "pqr" for person in range(6) for folder in rng.sample(range(8), 6)}
+    uses |= {(reader, "common"): 10 for reader, _ in uses}
+    uses |= {("crawler", folder): 5000 for _, folder in uses}
+    found = shared_use(spark.createDataFrame([(*pair, reads) for pair, reads in uses.items()], "reader string, folder string, reads long")).collect()
+    assert {(row.reader, row.folder): row.reads for row in found} == uses
+    teams = {team: {row.reader_community for row in found if row.reader[0] == team and row.reader != "crawler"} for team in "pqr"}
+    assert all(len(labels) == 1 for labels in teams.values()) and len(set.union(*teams.values())) == 3
+    assert all({row.folder_community} == teams[row.folder[0]] for row in found if row.folder != "common")
+    assert shared_use(spark.createDataFrame([], "reader string, folder string, reads long")).isEmpty()
+
+    lines = [log_line("20/Dec/2026:00:00:00 +0000", "REST.GET.OBJECT", f"{folder}/x/y/z", requester=reader) for reader, folder in (("a", "f"), ("b", "f"), ("c", "g"), ("-", "g"))]
+    write_tables(spark, workdir, {"f": ["header"]}, {"l": lines})
+    rows = {(row.community, row.requesters, tuple(row.members), row.folder, row.own, row.reads, row.folder_readers) for row in patterns.reader_communities(spark, workdir).collect()}
+    assert rows == {("a", 2, ("a", "b"), "demo/f/x", True, 2, 2), ("c", 1, ("c",), "demo/g/x", True, 1, 1)}
