@@ -1,8 +1,8 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 One model per language is learned from labelled documents. Texts are reduced to lower-case letters with one
-blank for everything between them; a model gives each symbol a probability after the three before it. All
-models share sorted arrays of packed character sequences, so one binary search serves every language. A
+blank for everything between them; a model gives each symbol a probability after the three before it. It
+holds the packed character sequences of its language in sorted arrays, found by binary search. A
 document goes to the language with the lowest cross-entropy per symbol, and is rejected if that is more than
 ``TOLERANCE`` times what a share of ``TYPICAL`` of the language's held-back labelled documents stay below. The
 others may be odd or wrongly labelled, and have no say in it.
@@ -50,6 +50,8 @@ def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
     keep = symbols != 0
     keep[1:] |= symbols[:-1] != 0
+    first = chars[chars < len(symbols)]
+    keep[first] = symbols[first] != 0  # no blank before a text's first letter, whatever text stands before it
     kept = np.concatenate([[0], np.cumsum(keep)])[chars]
     symbols = symbols[keep].astype(np.uint64)
     packed, since = symbols.copy(), np.arange(len(symbols)) - np.repeat(kept[:-1], np.diff(kept))
@@ -64,66 +66,79 @@ def settled(entropies: np.ndarray, letters: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class LanguageModels:
-    """Probabilities of packed symbol sequences in every language, by order, in sorted arrays."""
+class LanguageModel:
+    """Log probabilities of packed symbol sequences in one language, by order, in sorted arrays.
+
+    Only sequences that were learned take room. One without any gives every symbol the same chance.
+    """
 
-    languages: list[str]
-    limits: np.ndarray = field(default_factory=lambda: np.zeros(0))
     keys: dict[int, np.ndarray] = field(default_factory=dict)
     logs: dict[int, np.ndarray] = field(default_factory=dict)
     contexts: dict[int, np.ndarray] = field(default_factory=dict)
     weights: dict[int, np.ndarray] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, languages: list[str], owner: np.ndarray, packed: np.ndarray, counts: np.ndarray) -> LanguageModels:
-        """Learn from how often each packed sequence occurs in each language (``owner`` indexes ``languages``)."""
-        tables = {ORDER: (packed, owner, counts.astype(np.float64))}
+    def fit(cls, packed: np.ndarray, counts: np.ndarray) -> LanguageModel:
+        """Learn from how often each packed sequence occurs; ``packed`` is sorted and holds each once."""
+        model = cls()
+        if not len(packed):
+            return model
+        tables = {ORDER: (packed, counts)}
         for order in range(ORDER - 1, 0, -1):  # lower orders count the distinct symbols before a sequence
-            longer, who, _ = tables[order + 1]
-            shorter = longer & np.uint64((1 << 16 * order) - 1)
-            pairs, times = np.unique(np.stack([shorter, who.astype(np.uint64)]), axis=1, return_counts=True)
-            tables[order] = (pairs[0], pairs[1].astype(np.int64), times.astype(np.float64))
-        model = cls(languages)
+            tables[order] = np.unique(tables[order + 1][0] & _last(order), return_counts=True)
         for order in range(1, ORDER + 1):
-            codes, who, times = tables[order]
-            keys, at = np.unique(codes, return_inverse=True)
-            seen = np.zeros((len(keys), len(languages)))
-            seen[at, who] = times
-            contexts, of = np.unique(keys >> _BITS, return_inverse=True)
-            totals, kinds = np.zeros((2, len(contexts), len(languages)))
-            np.add.at(totals, of, seen)
-            np.add.at(kinds, of, seen > 0)
-            weights = np.where(totals > 0, DISCOUNT * kinds / np.maximum(totals, 1), 1.0)
-            lower = np.exp(model.score(order - 1, keys & np.uint64((1 << 16 * (order - 1)) - 1)))
-            chance = np.maximum(seen - DISCOUNT, 0) / np.maximum(totals, 1)[of] + weights[of] * lower
+            keys, seen = tables[order]
+            contexts, of, kinds = np.unique(keys >> _BITS, return_inverse=True, return_counts=True)
+            totals = np.bincount(of, seen)
+            weights = DISCOUNT * kinds / totals
+            chance = (seen - DISCOUNT) / totals[of] + weights[of] * np.exp(model.score(order - 1, keys & _last(order - 1)))
             model.keys[order], model.logs[order] = keys, np.log(chance).astype(np.float32)
             model.contexts[order], model.weights[order] = contexts, np.log(weights).astype(np.float32)
         return model
 
     def score(self, order: int, codes: np.ndarray) -> np.ndarray:
-        """Log probability of the last symbol of each code in each language."""
-        if order == 0:
-            return np.full((len(codes), len(self.languages)), -np.log(1 << 16), dtype=np.float32)
-        keys = self.keys[order]
-        at = np.minimum(np.searchsorted(keys, codes), len(keys) - 1)
-        found = self.logs[order].take(at, axis=0)
-        unseen = np.flatnonzero(keys[at] != codes)
-        if len(unseen):
-            missing = codes[unseen]
-            lower = self.score(order - 1, missing & np.uint64((1 << 16 * (order - 1)) - 1))
-            contexts, wanted = self.contexts[order], missing >> _BITS
-            at = np.minimum(np.searchsorted(contexts, wanted), len(contexts) - 1)
-            found[unseen] = lower + np.where((contexts[at] == wanted)[:, None], self.weights[order][at], 0)
+        """Log probability of the last symbol of each code after the ``order - 1`` before it."""
+        if order not in self.keys:
+            return np.full(len(codes), -np.log(1 << 16), dtype=np.float32)
+        at, known = _places(self.keys[order], codes)
+        found = self.logs[order][at]
+        missing = codes[~known]
+        if len(missing):
+            at, follows = _places(self.contexts[order], missing >> _BITS)
+            found[~known] = self.score(order - 1, missing & _last(order - 1)) + np.where(follows, self.weights[order][at], 0)
         return found
 
+
+def _last(order: int) -> np.uint64:
+    """The bits of a packed sequence that hold its last ``order`` symbols."""
+    return np.uint64((1 << 16 * order) - 1)
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key would stand in the sorted ``keys``, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+@dataclass
+class LanguageModels:
+    """One model per language, and the cross-entropy up to which each accepts a text."""
+
+    languages: list[str]
+    models: list[LanguageModel]
+    limits: np.ndarray = field(default_factory=lambda: np.zeros(0))
+
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy per symbol of each text in each language, and each text's number of symbols."""
+        """Cross-entropy per symbol of each text in each language, and each text's number of letters."""
         packed, kept = sequences(texts)
         sizes = np.diff(kept)
         filled = np.flatnonzero(sizes)
         sums = np.zeros((len(texts), len(self.languages)))
         if len(filled):
-            sums[filled] = np.add.reduceat(self.score(ORDER, packed), kept[:-1][filled], axis=0, dtype=np.float64)
+            distinct = pa.array(packed).dictionary_encode()  # each sequence is looked up once per language
+            codes, at = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+            for number, model in enumerate(self.models):
+                sums[filled, number] = np.add.reduceat(model.score(ORDER, codes)[at], kept[:-1][filled], dtype=np.float64)
         letters = np.concatenate([[0], np.cumsum((packed & np.uint64(0xFFFF)) != 0)])[kept]
         return -sums / np.maximum(sizes, 1)[:, None], np.diff(letters)
 
@@ -196,8 +211,12 @@ def train(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageMode
     table = grams.groupBy("owner", "code").agg(F.sum("n").alias("n")).toArrow()
     if not table.num_rows:
         return None
-    columns = [table[name].to_numpy() for name in ("owner", "code", "n")]
-    models = LanguageModels.fit(languages, columns[0].astype(np.int64), columns[1].view(np.uint64), columns[2])
+    owner, codes, counts = (table[name].to_numpy() for name in ("owner", "code", "n"))
+    codes = codes.view(np.uint64)
+    order = np.lexsort((codes, owner))
+    cuts = np.searchsorted(owner[order], np.arange(len(languages) + 1))
+    own = [order[start:stop] for start, stop in zip(cuts, cuts[1:])]
+    models = LanguageModels(languages, [LanguageModel.fit(codes[rows], counts[rows]) for rows in own])
 
     def measure(batches):
         for batch in (part for whole in batches for part in slices(whole)):
@@ -215,9 +234,10 @@ def train(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageMode
 
 
 def identify(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
-    """One row per document: ``doc_id``, ``lang_pred``, ``score``, ``cross_entropy`` and ``accepted``.
+    """One row per row of ``docs``: ``doc_id``, ``lang_pred``, ``score``, ``cross_entropy`` and ``accepted``.
 
-    Without models every document is ``und``. Only ``text`` decides; other columns are not looked at.
+    Without models every document is ``und``. Only ``text`` decides; other columns are not looked at, and a
+    repeated row gets the same answer again.
     """
 
     def label(batches):
@@ -231,7 +251,7 @@ def identify(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
-    """The documents, with all their columns, whose language was identified."""
+    """The documents, with all their columns, whose language was identified; repeated rows stay repeated."""
 
     def choose(batches):
         for batch in (part for whole in batches for part in slices(whole)):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -60,15 +63,62 @@ def test_every_labelled_language_is_learned_from_many_texts(spark):
         assert set(found["lang_pred"]) == {name} and found["accepted"].all()
 
 
-def test_symbol_chances_add_up_to_one():
-    packed, _ = language.sequences(pa.array([speech(1, SOUNDS["aa"], 400)]))
-    codes, counts = np.unique(packed, return_counts=True)
-    models = language.LanguageModels.fit(["aa"], np.zeros(len(codes), dtype=np.int64), codes, counts)
+def plain_entropy(taught: list[str], text: str) -> float:
+    """Interpolated Kneser-Ney from its definition, with blanks before each text."""
+
+    def grams(each):
+        symbols = "   " + re.sub(" +", " ", "".join(x if x.isalpha() else " " for x in each.lower())).lstrip()
+        return [symbols[end - 4 : end] for end in range(4, len(symbols) + 1)]
+
+    counts = {4: Counter(gram for each in taught for gram in grams(each))}
+    for order in (3, 2, 1):
+        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+
+    def chance(gram):
+        if not gram:
+            return 1 / 65536
+        after = [count for other, count in counts[len(gram)].items() if other[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        lower = language.DISCOUNT * len(after) * chance(gram[1:])
+        return (max(counts[len(gram)][gram] - language.DISCOUNT, 0) + lower) / sum(after)
+
+    return -sum(math.log(chance(gram)) for gram in grams(text)) / len(grams(text))
+
+
+def test_cross_entropies_against_the_definition():
+    taught = {name: [speech(seed, sounds, 25) for seed in range(3)] for name, sounds in SOUNDS.items()}
+    fitted = []
+    for texts in taught.values():
+        codes, counts = np.unique(language.sequences(pa.array(texts))[0], return_counts=True)
+        fitted.append(language.LanguageModel.fit(codes, counts))
+    models = language.LanguageModels(list(taught), fitted)
+    texts = [speech(9, SOUNDS["bb"], 20), " 12 then,  Über", "ing", speech(10, SOUNDS["cc"], 20) + " ж 1", "the"]
+    found, letters = models.entropies(pa.array(texts))
+    for row, text in zip(found, texts):
+        assert row == pytest.approx([plain_entropy(each, text) for each in taught.values()], rel=1e-4)
+    assert letters.tolist() == [sum(x.isalpha() for x in text) for text in texts]
     context = codes[5] >> np.uint64(16) << np.uint64(16)
-    total = np.exp(models.score(language.ORDER, context + np.arange(1 << 16, dtype=np.uint64)).astype(float)).sum()
+    total = np.exp(fitted[2].score(language.ORDER, context + np.arange(1 << 16, dtype=np.uint64)).astype(float)).sum()
     assert total == pytest.approx(1, abs=1e-3)
 
 
+def test_models_of_a_hundred_languages_hold_what_was_learned_only(spark):
+    """Each made-up language has sounds of its own; models grow with the sequences, not with sequences times languages."""
+    rng = random.Random(6)
+    sounds = {f"l{number:02d}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=2)) for _ in range(5)] for number in range(100)}
+    rows = [(5 * number + copy, speech(copy, own, 50), name) for number, (name, own) in enumerate(sounds.items()) for copy in range(5)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language.train(labelled)
+    learned = sum(len(set(language.sequences(pa.array([text]))[0].tolist())) for _, text, _ in rows)
+    held = sum(len(keys) for model in models.models for keys in model.keys.values())
+    assert held <= language.ORDER * learned
+    found = models.predict(pa.array([speech(77, own, 50) for own in sounds.values()]))
+    assert found["lang_pred"].tolist() == list(sounds)
+    twice = language.identify(labelled.union(labelled), models).groupBy("doc_id", "lang_pred", "score").count()
+    assert {row["count"] for row in twice.collect()} == {2} and twice.count() == len(rows)
+
+
 # The addresses and numbers below are made up for the tests.
 MENTIONS = "Mail jo.doe@mail.example.com or call +1 (555) 555-0100, card 4539 1488 0343 6467, host 10.0.0.1."
 
