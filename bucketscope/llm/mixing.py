@@ -59,7 +59,8 @@ def mix_sources(
     Adds ``mix_pass``, the pass over its source that a copy belongs to, from 0, and ``mix_key``, by which
     sorting interleaves all sources at random. Every document occurs at least once: the budget is the
     smallest at which the least repeated source is passed over in full. Rows without a source are a source
-    of their own. Rows without text have no tokens and take up no budget. ``docs`` needs ``doc_id``,
+    of their own. Rows without text have no tokens and take up no budget. A repeated row counts as a document of
+    its own, and all its repeats get equally many copies. ``docs`` needs ``doc_id``,
     ``text`` and ``source``; columns that already have one of the added names are replaced.
     """
     docs = docs.drop("mix_pass", "mix_key")

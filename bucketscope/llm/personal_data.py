@@ -272,7 +272,7 @@ def listed(spans: list[Span]) -> str:
 def personal_data(docs: DataFrame, field: SkipChainField | None) -> DataFrame:
     """One row per document: the number of pattern matches of each kind, their digest, and all spans.
 
-    A null text is empty and has no spans. Other columns of ``docs`` are ignored.
+    A null text is empty and has no spans. A repeated row gets the same row again. Other columns of ``docs`` are ignored.
     """
 
     def find(batches):
@@ -299,7 +299,7 @@ def redacted(text: str, spans: list[Span]) -> str:
 
 
 def redact(docs: DataFrame, field: SkipChainField | None) -> DataFrame:
-    """The documents, with all their columns, without personal data in ``text``."""
+    """The documents, with all their columns, without personal data in ``text``; nulls and repeated rows stay."""
 
     def replace(batches):
         for batch in (part for whole in batches for part in slices(whole)):

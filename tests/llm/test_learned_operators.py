@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -131,6 +132,43 @@ def test_patterns_find_each_kind():
         assert personal_data.pattern_spans(text) == [] or set(text) == {"1", "."}
 
 
+def plain_spans(text: str) -> list[str]:
+    """Matches of each kind's pattern from left to right, less those that fail its condition."""
+
+    def luhn(digits):
+        doubled = [2 * int(x) if place % 2 else int(x) for place, x in enumerate(reversed(digits))]
+        return sum(x - 9 if x > 9 else x for x in doubled) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda match, digits: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda match, digits: all(int(part) <= 255 for part in match.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda match, digits: 13 <= len(digits) <= 19 and luhn(digits)),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match, digits: 9 <= len(digits) <= 15),
+    }
+    found = []
+    for kind, (pattern, fits) in kinds.items():
+        matches = [match for match in re.finditer(pattern, text) if fits(match[0], re.sub("[^0-9]", "", match[0]))]
+        found += [f"{kind}:{match.start()}:{match.end()}" for match in matches]
+    return found
+
+
+def test_counts_and_digests_against_plain_patterns(spark):
+    """Made-up scraps, many of them nearly personal data, joined at random; every row is there twice."""
+    rng = random.Random(12)
+    scraps = ["a.b@c-d.org", "x@y", "@", "é", "\U0001f600", "10.0.0.1", "300.1.1.1", "1.2.3", "4539 1488 0343 6467", "4539-1488-0343-6468"]
+    scraps += ["+1 (555) 555-0100", "+44", "7", "12 ", ".", "-", " ", " ", "word", "\n", "+", "0.0.0.0.0"]
+    rows = [(number, "".join(rng.choices(scraps, k=rng.randint(0, 12)))) for number in range(1500)] + [(5000, None)]
+    table = spark.createDataFrame(rows * 2, "doc_id long, text string")
+    found = defaultdict(list)
+    for row in personal_data.personal_data(table, None).collect():
+        found[row.doc_id].append(tuple(row)[1:])
+    for doc_id, text in rows:
+        spans = plain_spans(text or "")
+        counts = [sum(span.startswith(kind) for span in spans) for kind in ("email", "ip", "card", "phone")]
+        joined = ",".join(spans)
+        assert found[doc_id] == 2 * [(*counts, hashlib.sha256(joined.encode()).hexdigest(), joined)], text
+
+
 def test_repeated_mentions_are_found_without_their_pattern(spark, docs, no_docs):
     rows = [(n, f"in {1900 + n} call +1 (555) 555-{n:04d} or write, then call +1 (555) 555-{n:04d} by {1900 + n} in room {n % 90}") for n in range(300)]
     field = personal_data.train(spark.createDataFrame(rows, "doc_id long, text string"))

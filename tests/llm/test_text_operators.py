@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bucketscope.llm import fingerprints, mixing, packing, repeats, scoring, similar, token_files
@@ -228,6 +231,32 @@ def test_mixing_repeats_small_sources_up_to_the_limit(spark, docs, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_mixing_against_a_plain_permutation(spark):
+    """Each source is passed over in one fixed order until its budget is used up; some rows are there twice."""
+    rng = random.Random(21)
+    sizes = {"a": 400, "b": 90, "c": 25, None: 160}
+    rows = [(source, "w " * rng.randint(0, 60)) for source, count in sizes.items() for _ in range(count)]
+    rows = [(number, text, source) for number, (source, text) in enumerate(rows)]
+    rows += rows[::7]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    places = {row.doc_id: row.place % 2**64 for row in table.select("doc_id", F.xxhash64("doc_id", F.lit(3)).alias("place")).collect()}
+    tokens = Counter()
+    for _, text, source in rows:
+        tokens[source] += len(text.split())
+    largest, smallest = max(tokens.values()), min(tokens.values())
+    exponent = max(0, 1 - math.log(2.5) / math.log(largest / smallest))
+    want = Counter()
+    for source, total in tokens.items():
+        passes, part = divmod((total / largest) ** (exponent - 1) + 1e-7, 1)
+        used, own = 0, sorted((row for row in rows if row[2] == source), key=lambda row: places[row[0]])
+        for doc_id, same in itertools.groupby(own, key=lambda row: row[0]):
+            same = list(same)
+            used += sum(len(text.split()) for _, text, _ in same)
+            want[doc_id] = len(same) * int(passes + (used <= part * total))
+    found = Counter(row.doc_id for row in mixing.mix_sources(table, max_repeats=2.5, seed=3).collect())
+    assert found == want
+
+
 def test_mixing_exponent_meets_an_entropy(spark):
     sources = spark.createDataFrame([("a", 900), ("b", 90), ("c", 10)], "source string, tokens long")
     exponent = mixing.mixing_exponent(sources, entropy=1.0)
