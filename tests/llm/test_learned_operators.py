@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,6 +15,7 @@ import pytest
 
 import corpus_pipeline
 from bucketscope.llm import language, neighbours, personal_data
+from bucketscope.llm.words import slices
 
 
 def speech(seed: int, sounds: list[str], words: int = 60) -> str:
@@ -225,3 +227,15 @@ def test_pipeline_stages_keep_the_columns(spark, docs, no_docs):
             table = stage(spark, table, "")
             assert table.columns == columns.columns
         assert (corpus_pipeline.STAGES[-1][1](spark, table, "").count() > 0) == (table.count() > 0)
+
+
+def test_language_arrays_stay_small_on_large_batches():
+    # Made-up text, 8 MB in one batch.
+    batch = pa.RecordBatch.from_pydict({"text": ["lorem ipsum dolor sit amet " * 75] * 4000})
+    language.sequences(batch.column("text").slice(0, 1))
+    tracemalloc.start()
+    for part in slices(batch):
+        language.sequences(part.column("text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
